@@ -123,14 +123,16 @@ def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame
 
 
 def running_total_by(df: DataFrame, keys: list[str], order: str, value: ColumnLike,
-                     name: str) -> DataFrame:
+                     name: str, null_safe: bool = True) -> DataFrame:
     """Cumulative sum of ``value`` per key, in ``order``; equal orders share it.
 
     The sum is first reduced to one row per key and order value (a hash
     aggregate that combines map-side), accumulated over those rows only, and
     then attached to every row. A key with many rows on one day never sorts
     them all in one task. NULL values are skipped; the total is NULL while
-    no value has been seen.
+    no value has been seen. ``null_safe=False`` declares that keys and order
+    are never NULL, so the totals join on plain equality and can reuse the
+    input's hash partitioning.
     """
     step = df.groupBy(*keys, order).agg(F.sum(col(value)).alias("_step"))
     w = (Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
@@ -140,7 +142,7 @@ def running_total_by(df: DataFrame, keys: list[str], order: str, value: ColumnLi
                          F.sum("_step").over(w).alias(name))
     cond = None
     for i, k in enumerate(by):
-        c = df[k].eqNullSafe(totals[f"_r{i}"])
+        c = df[k].eqNullSafe(totals[f"_r{i}"]) if null_safe else df[k] == totals[f"_r{i}"]
         cond = c if cond is None else cond & c
     return df.join(totals, cond, "inner").select(*[df[c] for c in df.columns], totals[name])
 

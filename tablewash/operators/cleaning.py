@@ -56,16 +56,18 @@ def remove_duplicates(df: DataFrame, cols: list[str] | None = None, collation: s
     return numbered if row_num else numbered.drop(name)
 
 
-def copy_variants(df: DataFrame, cols: list[str], collation: str | None = None) -> DataFrame:
+def copy_variants(df: DataFrame, cols: list[str], collation: str | None = None,
+                  set_keys: list[str] | None = None) -> DataFrame:
     """One row per distinct exact row, with its count and position in its set.
 
     ``_copies`` counts identical rows; ``_before`` counts the rows of the same
-    set of copies that sort before them. Exact rows are counted by a hash
-    aggregate that combines map-side, so even a set holding a third of the
-    table reaches the window as a handful of rows.
+    set of copies that sort before them. Sets are rows equal on ``set_keys``
+    (default: all ``cols``). Exact rows are counted by a hash aggregate that
+    combines map-side, so even a set holding a third of the table reaches
+    the window as a handful of rows.
     """
     variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    w = (Window.partitionBy(*_set_key(variants, cols, collation))
+    w = (Window.partitionBy(*_set_key(variants, set_keys or cols, collation))
          .orderBy(*_binary_order(cols))
          .rowsBetween(Window.unboundedPreceding, -1))
     return variants.withColumn("_before", F.coalesce(F.sum("_copies").over(w), F.lit(0)))
@@ -73,7 +75,7 @@ def copy_variants(df: DataFrame, cols: list[str], collation: str | None = None)
 
 def number_copies(df: DataFrame, cols: list[str] | None = None, collation: str | None = None,
                   name: str = "row_num", first: int = 1,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, set_keys: list[str] | None = None) -> DataFrame:
     """Every row with its number within its set of copies (from ``first`` on).
 
     With ``first=2`` only the surplus copies come out, which is what a
@@ -81,7 +83,7 @@ def number_copies(df: DataFrame, cols: list[str] | None = None, collation: str |
     are counted and then re-expanded with consecutive numbers.
     """
     cols = cols or df.columns
-    v = copy_variants(df, cols, collation)
+    v = copy_variants(df, cols, collation, set_keys)
     lo = F.greatest(F.col("_before") + 1, F.lit(first).cast("bigint"))
     hi = F.col("_before") + F.col("_copies")
     v = v.withColumn("_lo", lo).withColumn("_n", hi - lo + 1)

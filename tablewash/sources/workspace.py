@@ -14,6 +14,7 @@ half-written table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,15 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        """True when the table is registered, or its files exist from an earlier session."""
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return True
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        self._register(name)
+        return True
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -68,8 +77,17 @@ class Workspace:
 
     def replace(self, df: DataFrame, name: str, properties: dict[str, str] | None = None) -> DataFrame:
         """Overwrite a table with a result that may read from that same table."""
+        return self.replace_all({name: df})[name]
+
+    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Overwrite several tables whose new contents read the old ones.
+
+        Every new result is checkpointed before any table is written, so no
+        result reads files that an earlier write in the same call replaced.
+        """
         checkpoint_dir(self.spark)
-        return self.save(df.checkpoint(eager=True), name, properties)
+        frozen = {name: df.checkpoint(eager=True) for name, df in tables.items()}
+        return {name: self.save(df, name) for name, df in frozen.items()}
 
     def create_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A typed empty table (CREATE TABLE with NULL defaults)."""
