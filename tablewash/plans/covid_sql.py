@@ -107,3 +107,7 @@ SELECT * EXCLUDE (n), 'repeat' AS reason FROM (
 COVID_MERGE_DAILY_FEED_SQL = """
 SELECT DISTINCT * FROM covid_deaths
 """
+
+COVID_DISTINCT_VACCINATION_DAYS_SQL = """
+SELECT DISTINCT * FROM covid_vaccinations
+"""

@@ -31,9 +31,6 @@ COLUMNS = ["unique_id", "parcel_id", "land_use", "property_address", "sale_date"
            "legal_reference", "sold_as_vacant", "acreage"]
 CLEAN_COLUMNS = [*COLUMNS, "sale_date_converted"]
 
-# Sales before this day form the first load of the incremental example.
-FIRST_LOAD_BEFORE = "2016-01-01"
-
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE).select(*COLUMNS)
@@ -152,12 +149,3 @@ def housing_address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every sale and write ``housing_clean``."""
     return Workspace(spark).save(clean(read_sales(spark, data_dir)), "housing_clean")
-
-
-def housing_upsert_sales(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Load the sales before 2016 cleaned, then merge the rest in by ``unique_id``."""
-    sales = read_sales(spark, data_dir)
-    first = F.col("sale_date") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp_ntz")
-    tables = SalesTables(workspace or Workspace(spark, database="tablewash_upsert"))
-    tables.load(sales.filter(first))
-    return tables.merge(sales.filter(~first))

@@ -307,6 +307,78 @@ def top_companies(cleaned: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     return ranked.select("company", "year", "total_laid_off", F.col("ranking").cast("int"))
 
 
+# ------------------------------------------------------ incremental loads
+
+def _company_key(c) -> "F.Column":
+    return F.collate(trim_spaces(c), COLLATION)
+
+
+def merge_layoffs(staged: DataFrame, cleaned: DataFrame, batch: DataFrame,
+                  monthly: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Merge raw ``batch`` rows into the staged and cleaned tables.
+
+    ``staged`` holds the raw rows that survived deduplication (with
+    ``row_num``), ``cleaned`` their cleaned form. Copies, fills and the
+    prune all stay within one company (ignoring case, accents and
+    surrounding spaces), so only the companies named in the batch are
+    deduplicated and cleaned again, from their staged rows plus the batch;
+    every other row is kept as it was. The result equals cleaning all rows
+    at once, and merging the same batch again changes nothing. With
+    ``monthly`` (monthly totals of the cleaned rows), the months of the
+    batch rows are summed again as well.
+    """
+    incoming = batch.select(*COLUMNS)
+    touched = incoming.select(trim_spaces("company").alias("_c")).distinct()
+
+    def in_touched(df: DataFrame, how: str) -> DataFrame:
+        return df.join(touched, _company_key(df["company"]).eqNullSafe(
+            F.collate(touched["_c"], COLLATION)), how)
+
+    regrouped = keep_first_copies(in_touched(staged, "left_semi").select(*COLUMNS).unionByName(incoming))
+    staged_next = in_touched(staged, "left_anti").unionByName(regrouped)
+    recleaned = clean_staged(regrouped)
+    cleaned_next = in_touched(cleaned, "left_anti").unionByName(recleaned)
+    out = {"layoffs_staging2": staged_next, "layoffs_clean": cleaned_next}
+    if monthly is not None:
+        months = (standardise(incoming).filter(F.col("date").isNotNull())
+                  .select(month_key("date").alias("month")).distinct())
+        resummed = monthly_totals(cleaned_next.join(
+            months, month_key(cleaned_next["date"]) == months["month"], "left_semi"))
+        out["layoffs_monthly"] = monthly.join(months, "month", "left_anti").unionByName(resummed)
+    return out
+
+
+class LayoffsTables:
+    """Staged, cleaned (and optionally monthly) layoffs tables of one workspace."""
+
+    STAGED = "layoffs_staging2"
+    CLEANED = "layoffs_clean"
+    MONTHLY = "layoffs_monthly"
+
+    def __init__(self, workspace: Workspace, monthly: bool = False):
+        self.ws = workspace
+        self.monthly = monthly
+
+    def _names(self) -> list[str]:
+        return [self.STAGED, self.CLEANED] + ([self.MONTHLY] if self.monthly else [])
+
+    def load(self, raw: DataFrame) -> DataFrame:
+        """Replace the tables with a first load cleaned from scratch."""
+        staged = self.ws.save(keep_first_copies(raw.select(*COLUMNS)), self.STAGED)
+        cleaned = self.ws.save(clean_staged(staged), self.CLEANED)
+        if self.monthly:
+            self.ws.save(monthly_totals(cleaned), self.MONTHLY)
+        return cleaned
+
+    def merge(self, raw: DataFrame) -> DataFrame:
+        """Merge a later batch of raw rows; into an empty workspace it is a load."""
+        if not all(self.ws.exists(n) for n in self._names()):
+            return self.load(raw)
+        tables = merge_layoffs(self.ws.table(self.STAGED), self.ws.table(self.CLEANED), raw,
+                               self.ws.table(self.MONTHLY) if self.monthly else None)
+        return self.ws.replace_all(tables)[self.CLEANED]
+
+
 # ------------------------------------------------------------------- jobs
 
 def _workspace(spark: SparkSession) -> Workspace:

@@ -36,17 +36,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
     Reliable checkpoints and stream progress live there, so a lost
-    executor never loses state. The folder must be configured by whoever
-    starts the session; the library never invents a machine-local one.
+    executor never loses state. When the session names no folder, one under
+    the warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster)
+    is used; the library never picks a machine-local folder.
     """
     folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints before running jobs that materialise state")
-    return folder
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/_tablewash_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
