@@ -18,8 +18,17 @@ from tablewash.operators.expand import DEFAULT_CHUNK_ROWS, repeat_rows
 
 
 def _set_key(df: DataFrame, cols: list[str], collation: str | None) -> list[Column]:
+    """The columns that define a set of copies, as window partition keys.
+
+    Which order the keys take does not change the sets, but it decides what
+    the sort behind the window compares first. Non-text columns lead, so
+    most comparisons end on cheap binary values before any collated text
+    has to be compared.
+    """
     types = dict(df.dtypes)
-    return [collated(c, collation) if types[c] == "string" else F.col(c) for c in cols]
+    plain = [F.col(c) for c in cols if types[c] != "string"]
+    text = [collated(c, collation) for c in cols if types[c] == "string"]
+    return plain + text
 
 
 def _binary_order(cols: list[str]) -> list[Column]:
@@ -42,19 +51,22 @@ def remove_duplicates(df: DataFrame, cols: list[str] | None = None, collation: s
                       row_num: str | None = None) -> DataFrame:
     """Keep the first row of each set of copies.
 
-    With no collation this is ``dropDuplicates``. Otherwise the rows are
-    numbered within each set and row 1 is kept; Spark then limits each set
-    to one row before the shuffle as well as after it, so a set holding a
-    large share of the table shrinks map-side. ``row_num`` keeps the number
-    (always 1) as a column.
+    With no collation this is ``dropDuplicates``. Otherwise identical rows
+    are first merged by a hash aggregate, which combines map-side, so a set
+    holding a large share of the table shrinks before any shuffle. A single
+    window over the collated set key then marks the binary-smallest row of
+    each set; its frame is the whole set, so Spark sorts once, by the set
+    key alone. ``row_num`` keeps the number (always 1) as a column.
     """
     cols = cols or df.columns
     if collation is None and row_num is None:
         return df.dropDuplicates(cols)
-    name = row_num or "_row_num"
-    numbered = number_rows(df, cols, name=name, collation=collation).filter(F.col(name) == 1)
-    return numbered if row_num else numbered.drop(name)
-
+    exact = df.select(*cols).distinct()
+    # struct ordering is column by column, NULL first: the binary row order
+    row = F.struct(*[F.col(c) for c in cols])
+    first = F.min(row).over(Window.partitionBy(*_set_key(exact, cols, collation)))
+    kept = exact.withColumn("_first", first).filter(F.equal_null(row, F.col("_first"))).select(*cols)
+    return kept.withColumn(row_num, F.lit(1)) if row_num else kept
 
 def copy_variants(df: DataFrame, cols: list[str], collation: str | None = None,
                   set_keys: list[str] | None = None) -> DataFrame:

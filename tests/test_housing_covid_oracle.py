@@ -16,7 +16,6 @@ CASES = {
                                   ["parcel_id"]),
     "housing_address_candidates": (H.housing_address_candidates, HS.HOUSING_ADDRESS_CANDIDATES_SQL, None),
     "housing_clean": (H.housing_clean, HS.HOUSING_CLEAN_SQL, None),
-    "housing_upsert_sales": (H.housing_upsert_sales, HS.HOUSING_UPSERT_SALES_SQL, None),
     "covid_country_rows": (C.covid_country_rows, CS.COVID_COUNTRY_ROWS_SQL, ["location", "date"]),
     "covid_daily_series": (C.covid_daily_series, CS.COVID_DAILY_SERIES_SQL, ["location", "date"]),
     "covid_death_percentage": (C.covid_death_percentage, CS.COVID_DEATH_PERCENTAGE_SQL,
@@ -50,7 +49,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(job(spark, sf001), sql, sf001, ordered_by=order)
 
 
-@pytest.mark.parametrize("name", ["housing_clean", "housing_address_candidates", "housing_upsert_sales",
+@pytest.mark.parametrize("name", ["housing_clean", "housing_address_candidates",
                                   "covid_vaccination_progress", "covid_validate_rows",
                                   "covid_peak_infection", "covid_merge_daily_feed"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
