@@ -1,9 +1,11 @@
 """Column profiles: estimated distinct counts per column.
 
-Each column gets a HyperLogLog++ sketch (``approx_count_distinct``) in a
-single aggregation pass; sketches merge map-side, so the shuffle carries
-one small sketch per column and task, whatever the table size. The result
-is unpivoted to one row per column.
+The table is unpivoted to (column, value) pairs and each column gets a
+HyperLogLog++ sketch (``approx_count_distinct``) as a grouped aggregate.
+Sketches merge map-side, so the shuffle carries one small sketch per
+column and task, whatever the table size; one sketch per group also keeps
+the aggregation buffer small enough for Spark's fast hash aggregate, which
+one wide row holding every column's sketch is not.
 """
 
 from __future__ import annotations
@@ -11,21 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketches; 1% keeps estimates well
-# within 5% of the exact count.
-DEFAULT_RSD = 0.01
+# Relative standard deviation of the sketches. 0.5% means 65,536 registers:
+# large columns stay far within 5% of the exact count, and columns with few
+# distinct values rarely lose one to a hash collision.
+DEFAULT_RSD = 0.005
 
 
 def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None,
                             rsd: float = DEFAULT_RSD) -> DataFrame:
     """Rows of (column_name, distinct_values): estimated distinct non-NULL values.
 
-    Values compare exactly (binary text, numbers as numbers); NULL is not
-    counted, so an all-NULL column gives 0.
+    Values compare exactly: text is binary, and numbers and dates are
+    counted through their canonical text, which is equal exactly when the
+    values are. NULL is not counted, so an all-NULL column gives 0.
     """
     cols = cols or df.columns
-    counts = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(f"_d{i}")
-                      for i, c in enumerate(cols)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"))
-                      for i, c in enumerate(cols)])
-    return counts.select(F.inline(pairs))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("_value"))
+                      for c in cols])
+    values = df.select(F.inline(pairs))
+    counts = values.groupBy("column_name").agg(
+        F.approx_count_distinct("_value", rsd).cast("double").alias("distinct_values"))
+    # every column gets a row, even when the table is empty
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return (names.join(counts, "column_name", "left")
+            .select("column_name", F.coalesce("distinct_values", F.lit(0.0)).alias("distinct_values")))
+
+
+def _as_text(df: DataFrame, c: str):
+    """Text that is equal exactly when the values are (-0.0 reads as 0.0)."""
+    if dict(df.dtypes)[c] in ("float", "double"):
+        v = F.col(c)
+        return F.when(v == 0, F.lit(0.0)).otherwise(v).cast("string")
+    return F.col(c).cast("string")

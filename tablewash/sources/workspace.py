@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewash.session import checkpoint_dir
@@ -93,7 +94,10 @@ class Workspace:
         """A typed empty table (CREATE TABLE with NULL defaults)."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return self.save(self.spark.createDataFrame([], schema), name)
+        # Typed NULL columns over zero rows: planned on the JVM, no Python rows.
+        empty = self.spark.range(0).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.save(empty, name)
 
     def property(self, name: str, key: str) -> str | None:
         if not self.exists(name):
