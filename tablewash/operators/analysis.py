@@ -65,6 +65,18 @@ def sum_by_period(df: DataFrame, period: Column, period_name: str, value: str,
     return aggregate_by_keys(df, [(period_name, period)], {name or value: ("sum", value)})
 
 
+def aggregate_expression(df: DataFrame, keys: list[ColumnLike], expr: ColumnLike, agg: str,
+                         name: str) -> DataFrame:
+    """One aggregate (sum, max, min, count) of a per-row expression per key.
+
+    The expression, such as a cast or a ratio, is computed in the same
+    projection that feeds the partial aggregate; no key means one row for
+    the whole table.
+    """
+    measure = getattr(F, agg)(col(expr)).alias(name)
+    return df.groupBy(*[col(k) for k in keys]).agg(measure) if keys else df.agg(measure)
+
+
 def distinct_values(df: DataFrame, name: str, collation: str | None = None) -> DataFrame:
     """The distinct values of a column, NULL and blank included, ascending.
 

@@ -45,39 +45,52 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
     return df.drop(name)
 
 
-def update_from_peers(df: DataFrame, keys: list[str], name: str, collation: str | None = None,
-                      only_where: Column | None = None) -> DataFrame:
-    """Set a column from another row with the same key; row count unchanged.
-
-    When several rows could donate, the binary-smallest non-NULL value wins,
-    so the result is deterministic. NULL keys neither give nor receive.
-    ``only_where`` limits which rows receive (default: rows where the
-    column is NULL).
-
-    Donors are reduced to one row per key before the join, so a hot key
+def update_from_join(df: DataFrame, source: DataFrame, on: list[str], name: str,
+                     value: str | None = None, cond: Column | None = None,
+                     collation: str | None = None) -> DataFrame:
+    """Set column ``name`` from the ``value`` column of a ``source`` row with
+    the same key; the row count is unchanged.
+
+    Only rows where ``cond`` holds receive (default: rows where ``name`` is
+    NULL), and only when a source row has a non-NULL value; among several,
+    the binary-smallest wins, so the result is deterministic. NULL keys
+    neither give nor receive; with a collation, text keys match ignoring
+    case and accents.
+
+    The source is reduced to one row per key before the join, so a hot key
     never fans out; only receiving rows travel through the join, and AQE
-    broadcasts the donor table when its measured size allows.
+    broadcasts the reduced source when its measured size allows.
     """
-    receive = F.col(name).isNull() if only_where is None else only_where
+    receive = F.col(name).isNull() if cond is None else cond
     key_present = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        key_present = cond if key_present is None else key_present & cond
+    for k in on:
+        c = F.col(k).isNotNull()
+        key_present = c if key_present is None else key_present & c
     receiving = holds(receive & key_present)
 
-    donors = _smallest_value_per_key(df, keys, name, collation)
+    donors = _smallest_value_per_key(source, on, value or name, collation)
     targets = df.filter(receiving)
     others = df.filter(~receiving)
-    cond = None
-    for i, k in enumerate(keys):
+    match = None
+    for i, k in enumerate(on):
         c = collated(targets[k], collation) == donors[f"_key{i}"]
-        cond = c if cond is None else cond & c
-    filled = (targets.join(donors, cond, "left")
-              .withColumn(name, F.coalesce(targets[name], F.col("_donor")))
+        match = c if match is None else match & c
+    filled = (targets.join(donors, match, "left")
+              .withColumn(name, F.coalesce(F.col("_donor"), targets[name]))
               .select(*df.columns))
     return others.unionByName(filled)
 
 
+def update_from_peers(df: DataFrame, keys: list[str], name: str, collation: str | None = None,
+                      only_where: Column | None = None) -> DataFrame:
+    """Fill a column from another row of the same table with the same key.
+
+    :func:`update_from_join` with the table as its own source: by default
+    NULLs are filled with the binary-smallest non-NULL value of the key.
+    """
+    return update_from_join(df, df, keys, name, name, only_where, collation)
+
+
 def _smallest_value_per_key(df: DataFrame, keys: list[str], name: str,
                             collation: str | None) -> DataFrame:
     """One row per key group with the binary-smallest non-NULL value.

@@ -21,7 +21,7 @@ from tablewash.functions.expressions import INTEGER_TEXT_PATTERN, as_double, as_
 from tablewash.functions.predicates import contains_text, holds
 from tablewash.operators import analysis, cleaning
 from tablewash.operators.validation import quarantine
-from tablewash.sources.tables import create_snapshot, create_view, drop_table_if_exists, read_table, table_path
+from tablewash.sources.tables import create_temp_table, create_view, drop_table_if_exists, read_table, table_path
 from tablewash.sources.workspace import Workspace
 
 DEATHS = "covid_deaths"
@@ -289,7 +289,7 @@ def covid_vaccination_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop and re-create the typed snapshot, then read it back with a decimal percentage."""
     drop_table_if_exists(spark, SNAPSHOT_NAME)
     rows = vaccination_progress_rows(read_deaths(spark, data_dir), read_vaccinations(spark, data_dir))
-    snapshot = create_snapshot(rows, SNAPSHOT_NAME, SNAPSHOT_SCHEMA)
+    snapshot = create_temp_table(rows, SNAPSHOT_NAME, SNAPSHOT_SCHEMA)
     return snapshot_percentage(snapshot)
 
 

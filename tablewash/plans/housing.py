@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.expressions import as_date
-from tablewash.operators import cleaning
-from tablewash.operators.expand import repeat_rows
+from tablewash.functions.expressions import as_date, if_null
+from tablewash.operators import cleaning, joins
 from tablewash.sources.tables import read_table
 from tablewash.sources.workspace import Workspace
 
@@ -63,26 +62,15 @@ def address_candidates(sales: DataFrame) -> DataFrame:
     One row per pair: the parcel and NULL address of the lacking sale, the
     parcel and address of the other sale, and the address the lacking sale
     could take. A parcel with ``n`` sales of which ``k`` lack an address
-    gives ``k * (n - 1)`` rows. The rows depend only on the parcel and the
-    other sale's address, so sales are counted per (parcel, address) and the
-    counts expanded; a condominium with hundreds of sales never joins with
-    itself.
+    gives ``k * (n - 1)`` rows. Pairs are counted per parcel and address and
+    then expanded, so a condominium with hundreds of sales never joins with
+    itself row by row.
     """
-    counts = (sales.filter(F.col("parcel_id").isNotNull())
-              .groupBy("parcel_id", "property_address").agg(F.count(F.lit(1)).alias("_m")))
-    lacking = (counts.filter(F.col("property_address").isNull())
-               .select(F.col("parcel_id").alias("_p"), F.col("_m").alias("_k")))
-    pairs = counts.join(lacking, counts["parcel_id"] == lacking["_p"])
-    times = F.when(F.col("property_address").isNull(), F.col("_k") * (F.col("_k") - 1)) \
-        .otherwise(F.col("_k") * F.col("_m"))
-    rows = repeat_rows(pairs.withColumn("_n", times), "_n")
-    return rows.select(
-        "parcel_id",
-        F.lit(None).cast("string").alias("property_address"),
-        F.col("parcel_id").alias("donor_parcel_id"),
-        F.col("property_address").alias("donor_address"),
-        F.col("property_address").alias("filled_address"),
-    )
+    pairs = joins.self_join_other_rows(
+        sales, ["parcel_id"], KEY, F.col("property_address").isNull(),
+        left_cols={"parcel_id": "parcel_id", "property_address": "property_address"},
+        right_cols={"donor_parcel_id": "parcel_id", "donor_address": "property_address"})
+    return pairs.withColumn("filled_address", if_null("property_address", "donor_address"))
 
 
 def merge_sales(staged: DataFrame, cleaned: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -41,19 +41,11 @@ from tablewash.functions.expressions import (
     trim_trailing,
     year_of,
 )
-from tablewash.functions.predicates import (
-    CASE_ACCENT_INSENSITIVE,
-    all_null,
-    equals,
-    is_missing,
-    numeric_text_equals,
-    starts_with,
-)
-from tablewash.operators import analysis, cleaning
-from tablewash.operators.expand import repeat_rows
+from tablewash.functions.predicates import CASE_ACCENT_INSENSITIVE, is_missing
+from tablewash.operators import analysis, cleaning, filters, joins
 from tablewash.operators.profiling import approx_distinct_profile
 from tablewash.operators.validation import quarantine
-from tablewash.sources.tables import insert_select, read_table, table_path
+from tablewash.sources.tables import create_table, create_table_like, insert_select, read_table, table_path
 from tablewash.sources.workspace import Workspace
 
 TABLE = "layoffs"
@@ -142,22 +134,22 @@ def clean(raw: DataFrame) -> DataFrame:
 
 def company_rows(raw: DataFrame, name: str = DEFAULT_COMPANY) -> DataFrame:
     """Rows of one company, ignoring case and accents; spaces count."""
-    return raw.filter(equals("company", name, COLLATION))
+    return filters.filter_equals(raw, "company", name, COLLATION)
 
 
 def company_prefix_rows(raw: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Rows whose company starts with a literal prefix, ignoring case and accents."""
-    return raw.filter(starts_with("company", prefix, COLLATION))
+    return filters.filter_prefix(raw, "company", prefix, COLLATION)
 
 
 def missing_industry_rows(raw: DataFrame) -> DataFrame:
     """Rows whose industry is NULL or empty, NULL first."""
-    return raw.filter(is_missing("industry")).orderBy(F.col("industry").asc_nulls_first())
+    return filters.filter_missing(raw, "industry").orderBy(F.col("industry").asc_nulls_first())
 
 
 def no_measure_rows(raw: DataFrame) -> DataFrame:
     """Rows with neither a head count nor a percentage."""
-    return raw.filter(all_null("total_laid_off", "percentage_laid_off"))
+    return filters.filter_null(raw, ["total_laid_off", "percentage_laid_off"])
 
 
 def distinct_industries(raw: DataFrame) -> DataFrame:
@@ -181,23 +173,13 @@ def industry_donor_pairs(raw: DataFrame) -> DataFrame:
     Works on rows after steps 1 to 4. A row lacks an industry when it is
     NULL or empty; a donor is any row of the same company (ignoring case and
     accents) whose industry is not NULL, so an empty industry donates to
-    itself. The pairs are counted per company and value, not joined row by
-    row, and then expanded: a company with ``a`` lacking rows and ``b``
-    donors gives ``a * b`` rows without a self-join of the company.
+    itself. A company with ``a`` lacking rows and ``b`` donors gives
+    ``a * b`` rows; they are counted and expanded rather than joined row by
+    row (see :func:`~tablewash.operators.joins.self_join`).
     """
     staged = standardise(keep_first_copies(raw).select(*COLUMNS))
-    lacking = analysis.aggregate_by_keys(
-        staged.filter(is_missing("industry")), ["company", "industry"],
-        {"_lack": ("count", F.lit(1))}, COLLATION)
-    # Donor values keep their exact spelling; only the company is collated,
-    # in the join below. Spellings of one company meet the same lacking rows.
-    donors = analysis.aggregate_by_keys(
-        staged.filter(F.col("industry").isNotNull()), ["company", ("donor_industry", F.col("industry"))],
-        {"_give": ("count", F.lit(1))})
-    d = donors.select(F.collate("company", COLLATION).alias("_ck"), "donor_industry", "_give")
-    pairs = (lacking.join(d, F.collate(lacking["company"], COLLATION) == d["_ck"])
-             .select("industry", "donor_industry", (F.col("_lack") * F.col("_give")).alias("_n")))
-    return repeat_rows(pairs, "_n").select("industry", "donor_industry")
+    return joins.self_join(staged, ["company"], is_missing("industry"), F.col("industry").isNotNull(),
+                           {"industry": "industry"}, {"donor_industry": "industry"}, COLLATION)
 
 
 def bad_rows(raw: DataFrame) -> DataFrame:
@@ -231,7 +213,7 @@ def maxima(cleaned: DataFrame) -> DataFrame:
 
 def closures(cleaned: DataFrame) -> DataFrame:
     """Events that let go of the whole staff: percentage read as 1."""
-    return cleaned.filter(numeric_text_equals("percentage_laid_off", 1))
+    return filters.filter_numeric_text(cleaned, "percentage_laid_off", 1)
 
 
 def closures_by_size(cleaned: DataFrame) -> DataFrame:
@@ -389,7 +371,7 @@ def layoffs_stage_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table into ``layoffs_staging`` with the same schema."""
     ws = _workspace(spark)
     raw = read_raw(spark, data_dir)
-    ws.create_empty("layoffs_staging", raw.schema)
+    create_table_like(ws, "layoffs_staging", raw)
     insert_select(raw, ws.qualified("layoffs_staging"))
     return ws.table("layoffs_staging")
 
@@ -397,7 +379,7 @@ def layoffs_stage_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def layoffs_number_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a typed staging table with ``row_num`` and insert every numbered raw row."""
     ws = _workspace(spark)
-    ws.create_empty("layoffs_numbered", NUMBERED_SCHEMA)
+    create_table(ws, "layoffs_numbered", NUMBERED_SCHEMA)
     insert_select(number_raw_copies(read_raw(spark, data_dir)), ws.qualified("layoffs_numbered"))
     return ws.table("layoffs_numbered")
 
@@ -416,7 +398,7 @@ def _write_deduplicated(spark: SparkSession, data_dir: str, ws: Workspace) -> Da
     # The delete of rows numbered above 1 is a filter inside the same plan:
     # Parquet tables have no DELETE, and writing the surplus only to drop it
     # again would double the write.
-    ws.create_empty("layoffs_staging2", NUMBERED_SCHEMA)
+    create_table(ws, "layoffs_staging2", NUMBERED_SCHEMA)
     insert_select(keep_first_copies(read_raw(spark, data_dir)), ws.qualified("layoffs_staging2"))
     return ws.table("layoffs_staging2")
 

@@ -2,7 +2,9 @@
 
 from tablewash.sources.tables import (
     cast_by_position,
-    create_snapshot,
+    create_table,
+    create_table_like,
+    create_temp_table,
     create_view,
     drop_table_if_exists,
     insert_select,
@@ -14,7 +16,7 @@ from tablewash.sources.tables import (
 from tablewash.sources.workspace import Workspace
 
 __all__ = [
-    "Workspace", "cast_by_position", "create_snapshot", "create_view",
+    "Workspace", "cast_by_position", "create_table", "create_table_like", "create_temp_table", "create_view",
     "drop_table_if_exists", "insert_select", "named_subquery", "read_table",
     "scan_table", "table_path",
 ]

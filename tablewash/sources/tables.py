@@ -75,7 +75,7 @@ def insert_select(df: DataFrame, name: str) -> None:
     cast_by_position(df, target).write.insertInto(name)
 
 
-def create_snapshot(df: DataFrame, name: str, schema: StructType | str) -> DataFrame:
+def create_temp_table(df: DataFrame, name: str, schema: StructType | str) -> DataFrame:
     """Session-scoped typed snapshot (a temp table), behind a temp view.
 
     The rows are converted by position and written by a reliable
@@ -92,6 +92,25 @@ def create_snapshot(df: DataFrame, name: str, schema: StructType | str) -> DataF
     return spark.table(name)
 
 
+def create_table(workspace, name: str, schema: StructType | str) -> DataFrame:
+    """An empty typed table (every column NULL by default) in a workspace.
+
+    Its files live under the workspace root, which on a cluster is shared
+    storage; ``workspace`` is a :class:`~tablewash.sources.workspace.Workspace`.
+    """
+    return workspace.create_empty(name, schema)
+
+
+def create_table_like(workspace, name: str, source: "str | DataFrame") -> DataFrame:
+    """An empty table in a workspace with the schema of ``source``.
+
+    ``source`` is a catalog table or view name, or a DataFrame such as a
+    scanned Parquet table.
+    """
+    schema = source.schema if isinstance(source, DataFrame) else workspace.spark.table(source).schema
+    return workspace.create_empty(name, schema)
+
+
 def create_view(spark: SparkSession, name: str, query: str, replace: bool = True) -> DataFrame:
     """A stored catalog view: the query is re-evaluated on every read."""
     verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
