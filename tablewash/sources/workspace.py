@@ -44,16 +44,34 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        """True when the table is registered, or its files exist from an earlier session."""
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return True
+        """True when the table's files exist under this workspace's root.
+
+        The files decide, not the catalog: another workspace sharing the
+        database name may have registered the same table name at its own
+        root. Existing files are (re-)registered here, which also restores
+        tables written by an earlier session.
+        """
         try:
             self.spark.read.parquet(self.path(name)).schema
         except AnalysisException:
             return False
-        self._register(name)
+        if not self._registered_here(name):
+            self._register(name)
         return True
 
+    def _registered_here(self, name: str) -> bool:
+        """True when the catalog entry for ``name`` points at this workspace's files."""
+        q = self.qualified(name)
+        if not self.spark.catalog.tableExists(q):
+            return False
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").collect()
+        location = next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
+        if location is None:
+            return False
+        # the catalog may add a scheme ("file:") to a path given without one
+        here = self.path(name).rstrip("/")
+        return location.rstrip("/").endswith(here.split(":", 1)[-1] if "://" not in here else here)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
