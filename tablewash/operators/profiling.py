@@ -4,23 +4,30 @@ The table is unpivoted to (column, value) pairs and each column gets a
 HyperLogLog++ sketch (``approx_count_distinct``) as a grouped aggregate.
 Sketches merge map-side, so the shuffle carries one small sketch per
 column and task, whatever the table size; one sketch per group also keeps
-the aggregation buffer small enough for Spark's fast hash aggregate, which
-one wide row holding every column's sketch is not.
+the aggregation buffer small, which one wide row holding every column's
+sketch is not.
+
+A sketch's error is relative, but for a column with few distinct values a
+single hash collision already costs several percent. Columns whose
+estimate is below ``exact_below`` are therefore counted exactly in a second
+pass: their distinct values are bounded by that limit, so the exact count
+shuffles at most about ``exact_below`` values per column and task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketches. 0.5% means 65,536 registers:
-# large columns stay far within 5% of the exact count, and columns with few
-# distinct values rarely lose one to a hash collision.
-DEFAULT_RSD = 0.005
+# Relative standard deviation of the sketches: 1% (16,384 registers), so
+# large columns stay five deviations inside a 5% error.
+DEFAULT_RSD = 0.01
+# Columns estimated below this many distinct values are counted exactly.
+DEFAULT_EXACT_BELOW = 50_000
 
 
-def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None,
-                            rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None, rsd: float = DEFAULT_RSD,
+                            exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
     """Rows of (column_name, distinct_values): estimated distinct non-NULL values.
 
     Values compare exactly: text is binary, and numbers and dates are
@@ -28,18 +35,26 @@ def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None,
     values are. NULL is not counted, so an all-NULL column gives 0.
     """
     cols = cols or df.columns
+    estimates = {r["column_name"]: r["distinct_values"]
+                 for r in _values(df, cols).groupBy("column_name").agg(
+                     F.approx_count_distinct("_value", rsd).alias("distinct_values")).collect()}
+    small = [c for c in cols if estimates.get(c, 0) < exact_below]
+    exact = {}
+    if small:
+        exact = {r["column_name"]: r["n"] for r in _values(df, small).filter(F.col("_value").isNotNull())
+                 .distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark = df.sparkSession
+    rows = [(c, float(exact.get(c, 0) if c in small else estimates[c])) for c in cols]
+    return spark.createDataFrame(rows, "column_name string, distinct_values double")
+
+
+def _values(df: DataFrame, cols: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("_value"))
                       for c in cols])
-    values = df.select(F.inline(pairs))
-    counts = values.groupBy("column_name").agg(
-        F.approx_count_distinct("_value", rsd).cast("double").alias("distinct_values"))
-    # every column gets a row, even when the table is empty
-    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
-    return (names.join(counts, "column_name", "left")
-            .select("column_name", F.coalesce("distinct_values", F.lit(0.0)).alias("distinct_values")))
+    return df.select(F.inline(pairs))
 
 
-def _as_text(df: DataFrame, c: str):
+def _as_text(df: DataFrame, c: str) -> Column:
     """Text that is equal exactly when the values are (-0.0 reads as 0.0)."""
     if dict(df.dtypes)[c] in ("float", "double"):
         v = F.col(c)
