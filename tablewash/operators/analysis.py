@@ -83,13 +83,32 @@ def distinct_values(df: DataFrame, name: str, collation: str | None = None) -> D
     Under a collation each group of equal values shows its binary-smallest
     spelling. The distinct spellings are found by a hash aggregate first.
     """
-    spellings = df.select(name).distinct()
     if collation is None:
-        return spellings.orderBy(F.col(name).asc_nulls_first())
-    out = spellings.groupBy(collated(name, collation).alias("_g")).agg(F.min(name).alias(name))
+        return df.select(name).distinct().orderBy(F.col(name).asc_nulls_first())
+    spellings = counted_spellings(df, [name])
+    out = spellings.groupBy(collated(name, collation).alias("_g")).agg(
+        min_counted(name).alias(name))
     return out.orderBy(F.col("_g").asc_nulls_first(), F.col(name)).select(name)
 
 
+def counted_spellings(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct exact values of ``cols`` with their row count ``_rows``.
+
+    A hash aggregate on binary values, which combines map-side; it is the
+    first level under a collated regrouping, whose sort then sees only
+    distinct spellings. Read the regrouped values through
+    :func:`min_counted`: a plain ``min`` over a plain ``distinct()`` lets
+    Catalyst drop the distinct as redundant (``min`` ignores duplicates),
+    and every row would reach the sort.
+    """
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def min_counted(name: str) -> Column:
+    """Smallest ``name`` over rows of :func:`counted_spellings` (every count is positive)."""
+    return F.min(F.when(F.col("_rows") > 0, F.col(name)))
+
+
 def column_extremes(df: DataFrame, specs: dict[str, tuple[str, ColumnLike]]) -> DataFrame:
     """Whole-table MIN/MAX: ``{output: ("min" | "max", column)}``; one row."""
     return df.agg(*[getattr(F, fn)(col(c)).alias(n) for n, (fn, c) in specs.items()])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.expressions import ColumnLike, col
 from tablewash.functions.predicates import collated, holds
+from tablewash.operators.analysis import counted_spellings, min_counted
 
 
 def update_column(df: DataFrame, name: str, value: ColumnLike) -> DataFrame:
@@ -102,6 +103,6 @@ def _smallest_value_per_key(df: DataFrame, keys: list[str], name: str,
     present = F.col(name).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    pairs = df.filter(present).select(*keys, name).distinct()
+    pairs = counted_spellings(df.filter(present), [*keys, name])
     return (pairs.groupBy(*[collated(k, collation).alias(f"_key{i}") for i, k in enumerate(keys)])
-            .agg(F.min(name).alias("_donor")))
+            .agg(min_counted(name).alias("_donor")))
