@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.expressions import INTEGER_TEXT_PATTERN, as_double, as_integer, percent_of, safe_divide
 from tablewash.functions.predicates import contains_text, holds
-from tablewash.operators import analysis, cleaning
+from tablewash.operators import analysis, cleaning, joins
 from tablewash.operators.validation import quarantine
 from tablewash.sources.tables import create_temp_table, create_view, drop_table_if_exists, read_table, table_path
 from tablewash.sources.workspace import Workspace
@@ -140,7 +140,8 @@ def vaccination_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Case rows of countries paired with the vaccination rows of the same day."""
     d = countries(deaths).select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
-    return d.join(v, KEY, "inner").select(*PROGRESS_COLUMNS[:5])
+    # a day delivered k times on both sides gives k * k pairs, built spread out
+    return joins.counted_join(d, v, KEY).select(*PROGRESS_COLUMNS[:5])
 
 
 def vaccination_progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:

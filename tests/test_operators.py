@@ -129,3 +129,13 @@ def test_create_table_like_and_typed_table(spark, table, scratch):
     assert like.count() == 0 and like.schema == table.schema
     typed = create_table(ws, "typed", "a int, b decimal(10,2), c string")
     assert typed.count() == 0 and [f.dataType.simpleString() for f in typed.schema] == ["int", "decimal(10,2)", "string"]
+
+
+def test_counted_join_matches_plain_join(spark):
+    left = spark.createDataFrame(
+        [("a", 1, "x")] * 4 + [("a", 1, "y"), ("b", 2, "z"), (None, 3, "n")], "k string, d int, lv string")
+    right = spark.createDataFrame([("a", 1, 10)] * 3 + [("a", 2, 5), ("b", 2, None), (None, 3, 1)],
+                                  "k string, d int, rv int")
+    got = joins.counted_join(left, right, ["k", "d"])
+    assert got.columns == ["k", "d", "lv", "rv"]
+    assert bag(got) == bag(left.join(right, ["k", "d"]))
