@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.expressions import as_date, if_null
 from tablewash.operators import cleaning, joins
 from tablewash.sources.tables import read_table
+from tablewash.session import freeze
 from tablewash.sources.workspace import Workspace
 
 TABLE = "housing"
@@ -83,7 +84,8 @@ def merge_sales(staged: DataFrame, cleaned: DataFrame, batch: DataFrame) -> tupl
     incoming = with_sale_day(batch.select(*COLUMNS))
     ids = incoming.select(KEY).distinct()
     replaced = staged.join(ids, KEY, "left_semi")
-    staged_next = staged.join(ids, KEY, "left_anti").unionByName(incoming)
+    # read by both new tables and three times by the fill: computed once
+    staged_next = freeze(staged.join(ids, KEY, "left_anti").unionByName(incoming))
 
     touched = (incoming.select("parcel_id").unionByName(replaced.select("parcel_id"))
                .filter(F.col("parcel_id").isNotNull()).distinct())

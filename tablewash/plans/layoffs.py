@@ -46,6 +46,7 @@ from tablewash.operators import analysis, cleaning, filters, joins
 from tablewash.operators.profiling import approx_distinct_profile
 from tablewash.operators.validation import quarantine
 from tablewash.sources.tables import create_table, create_table_like, insert_select, read_table, table_path
+from tablewash.session import freeze
 from tablewash.sources.workspace import Workspace
 
 TABLE = "layoffs"
@@ -316,7 +317,8 @@ def merge_layoffs(staged: DataFrame, cleaned: DataFrame, batch: DataFrame,
         return df.join(touched, _company_key(df["company"]).eqNullSafe(
             F.collate(touched["_c"], COLLATION)), how)
 
-    regrouped = keep_first_copies(in_touched(staged, "left_semi").select(*COLUMNS).unionByName(incoming))
+    # read by both new tables and three times by the fill: computed once
+    regrouped = freeze(keep_first_copies(in_touched(staged, "left_semi").select(*COLUMNS).unionByName(incoming)))
     staged_next = in_touched(staged, "left_anti").unionByName(regrouped)
     recleaned = clean_staged(regrouped)
     cleaned_next = in_touched(cleaned, "left_anti").unionByName(recleaned)

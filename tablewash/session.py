@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive and results independent of the machine:
 # AQE re-plans joins at runtime from measured sizes (a shuffled side that
@@ -49,3 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         folder = f"{warehouse.rstrip('/')}/_tablewash_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint and read it from there.
+
+    For a result that several later steps read: they share the written rows
+    instead of each recomputing the plan, and a lost executor re-reads them
+    from shared storage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
