@@ -130,3 +130,27 @@ def test_global_by_date_stream_equals_batch(spark, scratch, sf001):
     expected = covid.global_totals_by_date(deaths)
     assert_same_bag(got.select("date", "total_cases", "total_deaths"),
                     expected.select("date", "total_cases", "total_deaths"))
+
+
+def test_layoffs_merge_with_null_companies_and_spelling_variants(spark, scratch):
+    # made-up rows: a company spelled three ways, rows without a company, repeated rows
+    rows = [
+        ("Acme", "Oslo", None, 10, "0.1", "1/5/2023", "Seed", "Norway", 5),
+        ("ACME", "Oslo", "Retail", 10, "0.1", "1/5/2023", "Seed", "Norway", 5),
+        (None, "Rome", "Food", 3, None, "2/1/2022", "Seed", "Italy", 1),
+        (None, "Rome", "Food", 3, None, "2/1/2022", "Seed", "Italy", 1),
+        ("Bolt", "Riga", "", None, None, "3/3/2021", "Seed", "Latvia", 2),
+    ]
+    later = [
+        (" Acmé", "Oslo", "Retail", 7, None, "6/1/2023", "Series A", "Norway", 5),
+        (None, "Rome", None, 4, "0.2", "2/2/2022", "Seed", "Italy", 1),
+        ("bolt", "Riga", "Transport", 2, "0.5", "3/4/2021", "Seed", "Latvia", 2),
+        ("ACME", "Oslo", "Retail", 10, "0.1", "1/5/2023", "Seed", "Norway", 5),
+    ]
+    first = spark.createDataFrame(rows, layoffs.RAW_SCHEMA)
+    second = spark.createDataFrame(later, layoffs.RAW_SCHEMA)
+    tables = layoffs.LayoffsTables(workspace(spark, scratch, "layoffs_nulls"))
+    tables.load(first)
+    tables.merge(second)
+    cleaned = tables.merge(second)
+    assert_same_bag(cleaned, layoffs.clean(first.unionByName(second)))
