@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tablewash.plans import covid, layoffs
 
 
@@ -9,6 +11,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Cached frames of other tests would replace the Parquet scans in these plans."""
+    spark.catalog.clearCache()
+
+
 def test_country_filters_reach_the_parquet_scan(spark, sf001):
     text = plan(covid.death_percentage(covid.read_deaths(spark, sf001)))
     pushed = text[text.index("PushedFilters: [") :].split("]")[0]
