@@ -60,39 +60,49 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _scan(rows: DataFrame, key: str, kind: str, windows: list) -> DataFrame:
+class _Windows:
+    """Some benchmark windows as a task needs them: by hash, and a quick test for absent hashes."""
+
+    def __init__(self, windows: list):
+        self.known: dict = {}
+        for w in windows:
+            self.known.setdefault((w["hash"], w["size"]), []).append((bytes(w["words"]), list(w["items"])))
+        self.sizes = sorted({size for _, size in self.known})
+
+    def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list], list[set]]:
+        """Words, verified (start, end) word spans and items found, for each text of a column."""
+        maybe = {size: np.zeros(1 << _BITS, bool) for size in self.sizes}
+        for h, size in self.known:
+            maybe[size][(h & 0xFFFFFFFFFFFFFFFF) >> (64 - _BITS)] = True
+        n_words = np.zeros(len(texts), np.int64)
+        hits: list[list] = [[] for _ in range(len(texts))]
+        items: list[set] = [set() for _ in range(len(texts))]
+        for chunk in word_chunks(texts, ALPHANUMERIC):
+            hashes, counts = chunk.hashes(), chunk.words_per_text()
+            n_words[chunk.first:chunk.first + len(counts)] = counts
+            first = np.concatenate([[0], np.cumsum(counts)])
+            for size in self.sizes:
+                grams = gram_hashes(hashes, size)
+                for at in np.flatnonzero(maybe[size][grams >> np.uint64(64 - _BITS)]):
+                    same = self.known.get((int(grams[at:at + 1].view(np.int64)[0]), size))
+                    text = int(chunk.text[at])
+                    if same and at + size <= first[text + 1]:
+                        here = _words(chunk, int(at), size)
+                        for words, holders in same:
+                            if words == here:
+                                start = int(at - first[text])
+                                hits[chunk.first + text].append((start, start + size))
+                                items[chunk.first + text].update(holders)
+        return n_words, hits, items
+
+
+def _report(rows: DataFrame, key: str, kind: str, windows: list) -> DataFrame:
     """Per document: word count, hit word spans and items found, for some of the windows."""
-    order = sorted(windows, key=lambda w: w["hash"])
-    known = {}
-    for w in order:
-        known.setdefault((w["hash"], w["size"]), []).append((bytes(w["words"]), list(w["items"])))
-    sizes = sorted({w["size"] for w in order})
-    shared = rows.sparkSession.sparkContext.broadcast((known, sizes))
+    shared = rows.sparkSession.sparkContext.broadcast(_Windows(windows))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sizes = shared.value
-        maybe = {size: np.zeros(1 << _BITS, bool) for size in sizes}
-        for h, size in known:
-            maybe[size][(h & 0xFFFFFFFFFFFFFFFF) >> (64 - _BITS)] = True
         for batch in batches:
-            n_words = np.zeros(batch.num_rows, np.int64)
-            hits: list[list] = [[] for _ in range(batch.num_rows)]
-            items: list[set] = [set() for _ in range(batch.num_rows)]
-            for chunk in word_chunks(batch["text"], ALPHANUMERIC):
-                hashes, counts = chunk.hashes(), chunk.words_per_text()
-                n_words[chunk.first:chunk.first + len(counts)] = counts
-                first = np.concatenate([[0], np.cumsum(counts)])
-                for size in sizes:
-                    grams = gram_hashes(hashes, size)
-                    for at in np.flatnonzero(maybe[size][grams >> np.uint64(64 - _BITS)]):
-                        same = known.get((int(grams[at:at + 1].view(np.int64)[0]), size))
-                        text = int(chunk.text[at])
-                        if same and at + size <= first[text + 1]:
-                            here = _words(chunk, int(at), size)
-                            for words, holders in same:
-                                if words == here:
-                                    hits[chunk.first + text].append((int(at - first[text]), int(at - first[text]) + size))
-                                    items[chunk.first + text].update(holders)
+            n_words, hits, items = shared.value.scan(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["row"], pa.array(n_words), pa.array([_merged(h) for h in hits], _SPANS),
                  pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
@@ -102,6 +112,14 @@ def _scan(rows: DataFrame, key: str, kind: str, windows: list) -> DataFrame:
                                  "items array<string>")
 
 
+def _blocks(items: DataFrame, block: int) -> Iterator[list]:
+    """The benchmark's distinct windows, at most about ``block`` at a time."""
+    windows = freeze(benchmark_windows(items))
+    parts = max(1, -(-windows.count() // block))
+    for i in range(parts):
+        yield windows.filter(F.pmod(F.xxhash64("words"), F.lit(parts)) == i).collect()
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -121,16 +139,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
 
     Spans count words, end exclusive, and don't overlap.
     """
-    windows = freeze(benchmark_windows(items))
-    blocks = max(1, -(-windows.count() // block))
     rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    if blocks == 1:
-        return _scan(rows, key, kind, windows.collect()).drop("row")
+    blocks = list(_blocks(items, block))
+    if len(blocks) == 1:
+        return _report(rows, key, kind, blocks[0]).drop("row")
     rows = freeze(rows)  # row numbers must stay the same over all blocks
-    part = F.pmod(F.xxhash64("words"), F.lit(blocks))
-    found = reduce(DataFrame.unionAll, [
-        _scan(rows, key, kind, windows.filter(part == i).collect()) for i in range(blocks)])
+    found = reduce(DataFrame.unionAll, [_report(rows, key, kind, windows) for windows in blocks])
     merged = F.udf(lambda lists: _merged([(s["start"], s["end"]) for spans in lists for s in spans]),
                    "array<struct<start: long, end: long>>")
     return found.groupBy("row").agg(
@@ -138,6 +153,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("row")
 
 
+def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", block: int = BLOCK) -> DataFrame:
+    """``docs`` without the rows whose ``text`` repeats a benchmark window."""
+    for windows in _blocks(items, block):
+        shared = docs.sparkSession.sparkContext.broadcast(_Windows(windows))
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not hits for hits in shared.value.scan(batch[text])[1]], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
+
+
 def contamination_digest(found: DataFrame, key: str = "doc_id") -> DataFrame:
     """Counts and one digest per document instead of its spans and items."""
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

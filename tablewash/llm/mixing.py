@@ -30,6 +30,8 @@ MAX_REPEATS = 2
 TOTAL_SHARE = 1.5
 #: Relative weights of the sources in name order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
+#: More sources than this are joined to the documents by shuffling instead of broadcasting.
+BROADCAST_SOURCES = 100_000
 TOLERANCE = 1e-6
 MAX_STEPS = 60
 #: Each pass narrows a source's cut-off to one of so many ranges.
@@ -175,6 +177,8 @@ def balance(docs: DataFrame, targets: DataFrame, key: str = "doc_id", max_repeat
 
 def add_copies(docs: DataFrame, sources: DataFrame, key: str = "doc_id", max_repeats: float = MAX_REPEATS) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each."""
+    if sources.count() <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
     rated = _same_source(docs, sources).withColumn("_rate", _rate(max_repeats))
     more = (F.col("_rate") > F.floor("_rate")) & (F.least(_order(max_repeats, key), F.lit(4.0)) < F.col("cutoff"))
     return rated.withColumn("copies", (F.floor("_rate") + more.cast("int")).cast("long")).drop(

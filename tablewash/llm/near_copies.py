@@ -47,7 +47,7 @@ PERCENT = 80
 HUB_ROUNDS = 3
 
 
-def prefix_size(size, percent: int = PERCENT):
+def prefix_size(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """How many first shingles of a set of ``size`` hold one of any similar set."""
     return size - (size * percent + 99) // 100 + 1
 
@@ -117,7 +117,7 @@ def rare_first_prefixes(candidates: DataFrame, percent: int = PERCENT) -> DataFr
     shared = rows.join(_shared(rows), "shingle")
     ordered = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
     unique = F.col("n") - F.size("shared")
-    room = prefix_size(F.col("n"), percent).cast("long") - unique
+    room = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - unique
     return ordered.filter(room > 0).select(
         "id", "n", unique.alias("unique"), F.posexplode(F.slice("shared", 1, room.cast("int"))).alias("at", "one")).select(
         "id", "n", (F.col("unique") + F.col("at")).alias("place"), F.col("one.shingle").alias("shingle"))
