@@ -10,8 +10,8 @@ is rarest first, so a document whose prefix holds only shingles of its own has
 no partner, and frequent passages rarely count. To keep the counting small, it
 happens in two steps:
 
-1. The prefix by hash order is a fifth of all shingles. Documents that share
-   nothing there are out.
+1. In hash order, the first quarter of a document's shingles must hold a number
+   that its partner shares. Documents that share fewer with all others are out.
 2. The remaining documents' shingles are counted and put in rarest-first order.
    Most documents have more unique shingles than the prefix holds, and are out.
 
@@ -43,6 +43,8 @@ from tablewash.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
+#: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 #: Rounds in which documents are compared with hubs before all remaining pairs are.
 HUB_ROUNDS = 3
 
@@ -52,6 +54,11 @@ def prefix_size(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return size - (size * percent + 99) // 100 + 1
 
 
+def shared_in_prefix(size: np.ndarray) -> np.ndarray:
+    """How many shingles similar sets share, at least, if their prefixes are longer by as many less one."""
+    return 1 + size // 20
+
+
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, set sizes, all sets' shingle hashes in ascending order) of some texts at a time."""
     for chunk in word_chunks(texts):
@@ -76,10 +83,10 @@ def _lists(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(hashes.view(np.int64)))
 
 
-def shingle_sets(docs: DataFrame, whole: bool, key: str = "doc_id", text: str = "text") -> DataFrame:
+def shingle_sets(docs: DataFrame, keep: str = "all", key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``id``, set size ``n``, a digest of the set, and its shingles in hash order.
 
-    With ``whole`` false, only the prefix by hash order is kept.
+    ``keep`` says which shingles: "all", those of the "prefix", or "none".
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +96,8 @@ def shingle_sets(docs: DataFrame, whole: bool, key: str = "doc_id", text: str =
                 sums = np.concatenate([[0], np.cumsum(hashes)]).astype(np.uint64)
                 more = np.concatenate([[0], np.cumsum(mix(hashes))]).astype(np.uint64)
                 kept = sizes
-                if not whole:
-                    kept = np.where(sizes > 0, prefix_size(sizes), 0)
+                if keep != "all":
+                    kept = np.where((sizes > 0) & (keep == "prefix"), prefix_size(sizes) + shared_in_prefix(sizes) - 1, 0)
                     place = np.arange(len(hashes)) - np.repeat(first[:-1], sizes)
                     hashes = hashes[place < np.repeat(kept, sizes)]
                 digest = [(total[first[1:]] - total[first[:-1]]).view(np.int64) for total in (sums, more)]
@@ -115,7 +122,7 @@ def rare_first_prefixes(candidates: DataFrame, percent: int = PERCENT) -> DataFr
     """
     rows = candidates.select("id", "n", F.explode("shingles").alias("shingle"))
     shared = rows.join(_shared(rows), "shingle")
-    ordered = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
+    ordered = shared.groupBy("id", "n").agg(F.sort_array(F.collect_set(F.struct("documents", "shingle"))).alias("shared"))
     unique = F.col("n") - F.size("shared")
     room = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - unique
     return ordered.filter(room > 0).select(
@@ -191,24 +198,35 @@ def similar_groups(prefixes: DataFrame, sets: DataFrame, percent: int = PERCENT)
     return groups
 
 
+def _pick(docs: DataFrame, ids: DataFrame, how: str, key: str) -> DataFrame:
+    """Rows of ``docs`` whose key is ("left_semi") or isn't ("left_anti") among ``ids``."""
+    ids = ids.select(F.col("id").alias("_id"))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, F.col(key).cast("long") == F.col("_id"), how)
+
+
+def possible_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` of documents that share enough of their prefix with others to have a partner."""
+    rows = shingle_sets(docs, "prefix", key, text).select("id", "n", F.explode("shingles").alias("shingle"))
+    shared = rows.join(_shared(rows).select("shingle"), "shingle", "left_semi").groupBy("id", "n").count()
+    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") / 20)).select("id").distinct()
+
+
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key it is linked with."""
-    short = freeze(shingle_sets(docs, whole=False, key=key, text=text))
+    digest = ["n", "digest", "digest2"]
+    rows = freeze(shingle_sets(docs, "none", key, text).drop("shingles"))
     # exact copies of a set are one document from here on, known by the smallest key
-    copies = short.filter("n > 0").groupBy("n", "digest", "digest2").agg(
-        F.min("id").alias("first"), F.min_by("shingles", "id").alias("shingles"))
-    copies = freeze(copies)
-    rows = copies.select(F.col("first").alias("id"), F.explode("shingles").alias("shingle"))
-    near = freeze(rows.join(_shared(rows).select("shingle"), "shingle", "left_semi").select("id").distinct())
-    sets = freeze(shingle_sets(
-        docs.join(near.withColumnRenamed("id", "_near"), F.col(key).cast("long") == F.col("_near"), "left_semi"),
-        whole=True, key=key, text=text).select("id", "n", "shingles"))
-    prefixes = freeze(rare_first_prefixes(sets, percent))
-    groups = similar_groups(prefixes, sets, percent)
-    known = copies.select("n", "digest", "digest2", "first").join(
-        groups.withColumnRenamed("id", "first"), "first", "left").select(
-        "n", "digest", "digest2", F.coalesce("group", "first").alias("group"))
-    return short.drop("shingles").join(known, ["n", "digest", "digest2"], "left").select(
+    copies = freeze(rows.filter("n > 0").groupBy(*digest).agg(F.min("id").alias("first")))
+    surplus = freeze(rows.join(copies, digest).filter("id <> first").select("id"))
+    single = _pick(docs, surplus, "left_anti", key)
+    near = freeze(possible_near_copies(single, key, text))
+    sets = freeze(shingle_sets(_pick(single, near, "left_semi", key), "all", key, text).select("id", "n", "shingles"))
+    groups = similar_groups(freeze(rare_first_prefixes(sets, percent)), sets, percent)
+    known = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+        *digest, F.coalesce("group", "first").alias("group"))
+    return rows.join(known, digest, "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("group", "id").alias("component_id"))
 
 
