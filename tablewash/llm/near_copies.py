@@ -10,7 +10,7 @@ is rarest first, so a document whose prefix holds only shingles of its own has
 no partner, and frequent passages rarely count. To keep the counting small, it
 happens in two steps:
 
-1. In hash order, the first quarter of a document's shingles must hold a number
+1. In hash order, the first 30% of a document's shingles must hold a number
    that its partner shares. Documents that share fewer with all others are out.
 2. The remaining documents' shingles are counted and put in rarest-first order.
    Most documents have more unique shingles than the prefix holds, and are out.
@@ -46,7 +46,7 @@ PERCENT = 80
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 #: Rounds in which documents are compared with hubs before all remaining pairs are.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 
 
 def prefix_size(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -56,7 +56,7 @@ def prefix_size(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
 def shared_in_prefix(size: np.ndarray) -> np.ndarray:
     """How many shingles similar sets share, at least, if their prefixes are longer by as many less one."""
-    return 1 + size // 20
+    return 1 + size // 10
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -210,7 +210,7 @@ def possible_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text
     """``id`` of documents that share enough of their prefix with others to have a partner."""
     rows = shingle_sets(docs, "prefix", key, text).select("id", "n", F.explode("shingles").alias("shingle"))
     shared = rows.join(_shared(rows).select("shingle"), "shingle", "left_semi").groupBy("id", "n").count()
-    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") / 20)).select("id").distinct()
+    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select("id").distinct()
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -223,7 +223,10 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     single = _pick(docs, surplus, "left_anti", key)
     near = freeze(possible_near_copies(single, key, text))
     sets = freeze(shingle_sets(_pick(single, near, "left_semi", key), "all", key, text).select("id", "n", "shingles"))
-    groups = similar_groups(freeze(rare_first_prefixes(sets, percent)), sets, percent)
+    prefixes = freeze(rare_first_prefixes(sets, percent))
+    # few documents have shared shingles in their prefix; only their sets are compared
+    compared = freeze(sets.join(prefixes.select("id").distinct(), "id", "left_semi"))
+    groups = similar_groups(prefixes, compared, percent)
     known = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         *digest, F.coalesce("group", "first").alias("group"))
     return rows.join(known, digest, "left").select(
