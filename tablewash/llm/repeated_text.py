@@ -33,7 +33,7 @@ from tablewash.session import freeze
 from tablewash.sources.tables import read_table
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 #: Bytes of distinct stretches that are sorted at once, unless one landmark has more.
 SORT_BYTES = 1 << 21
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
@@ -68,17 +68,16 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def find_landmarks(docs: DataFrame) -> DataFrame:
-    """``landmark``, ``id``, and ``at`` and ``windows`` of each stretch of ``docs`` (``id``, ``text``)."""
+    """``landmark`` and ``id`` of each stretch of ``docs`` (``id``, ``text``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in byte_chunks(batch["text"]):
-                text, at, windows, landmark = _stretches(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(landmark), batch["id"].take(pa.array(text + row)), pa.array(at), pa.array(windows)],
-                    ["landmark", "id", "at", "windows"])
+                text, _, _, landmark = _stretches(data, offsets)
+                yield pa.RecordBatch.from_arrays([pa.array(landmark), batch["id"].take(pa.array(text + row))],
+                                                 ["landmark", "id"])
 
-    return docs.mapInArrow(find, "landmark long, id long, at long, windows long")
+    return docs.mapInArrow(find, "landmark long, id long")
 
 
 def _repeated_windows(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
@@ -119,17 +118,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     marks = find_landmarks(docs)
     common = marks.groupBy("landmark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("landmark")
     wanted = freeze(marks.join(common, "landmark", "left_semi").groupBy("id").agg(
-        F.collect_set(F.struct("at", "windows", "landmark")).alias("stretches")))
+        F.collect_set("landmark").alias("landmarks")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text, doc = batch["text"][i].as_py().encode(), batch["id"][i].as_py()
-                found = batch["stretches"][i].as_py()
+                _, at, windows, landmark = _stretches(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+                common = np.isin(landmark, batch["landmarks"][i].values.to_numpy())
+                at, ends, landmark = at[common], (at + windows - 1 + LENGTH)[common], landmark[common]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([s["landmark"] for s in found], pa.int64()), pa.array([doc] * len(found), pa.int64()),
-                     pa.array([s["at"] for s in found], pa.int64()),
-                     pa.array([text[s["at"]:s["at"] + s["windows"] - 1 + LENGTH] for s in found], pa.binary())],
+                    [pa.array(landmark), pa.array(np.full(len(at), doc)), pa.array(at),
+                     pa.array([text[a:b] for a, b in zip(at, ends, strict=True)], pa.binary())],
                     ["landmark", "id", "at", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
