@@ -2,7 +2,7 @@
 
 The probability of a word is that of its class, given the words before it, times
 its share of its class. Classes hold words of similar frequency: the commonest
-have one of their own, and all words outside the ``FREQUENT`` commonest share the
+have one of their own, and all words that are less frequent share the
 last. The class is predicted by a softmax over hashed features: the word before,
 the two before together, and the one before that alone (a skip). Without
 features, the model is the add-one unigram model that is reported beside it.
@@ -30,8 +30,9 @@ from tablewash.llm.tokens import gram_hashes, word_chunks
 from tablewash.session import freeze
 from tablewash.sources.tables import read_table
 
-#: Words whose counts are broadcast; all others are looked up by a join.
-FREQUENT = 1 << 16
+#: Words that make up more than one in so many tokens are broadcast, so there are fewer than
+#: that many of them; all others are looked up by a join.
+FREQUENT = 1 << 19
 CLASSES = 32
 FEATURES = 1 << 14
 #: Tokens in one gradient step.
@@ -78,13 +79,14 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 def build_vocabulary(counts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
     """Classes of about equal weight from the commonest words; the last class is everything else."""
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("count"), "token").limit(frequent).collect()
-    number = np.array([r["count"] for r in top], np.int64)
+    top = counts.filter(F.col("count") * frequent > total[0]).toArrow()
+    number, hashes = (top[c].to_numpy().astype(np.int64) for c in ("count", "token"))
+    order = np.lexsort((hashes, -number))
+    number, hashes = number[order], hashes[order].view(np.uint64)
     before = np.cumsum(number) - number
     classes = np.minimum(before * (CLASSES - 1) // max(1, number.sum()), CLASSES - 2)
     sizes = np.bincount(classes, number + 1, minlength=CLASSES).astype(np.float64)
     sizes[-1] = total[0] - number.sum() + total[1] - len(number) + 1
-    hashes = np.array([r["token"] for r in top], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return Vocabulary(hashes[order], np.log10(number[order] + 1.0), classes[order].astype(np.int8),
                       sizes, total[0], total[1])
