@@ -16,15 +16,15 @@ ColumnLike = Column | str
 
 # Month/day/year text: one or two digits for month and day, four for the
 # year, separated by slashes and nothing else.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 MDY_FORMAT = "M/d/yyyy"
 
 # Integer text: an optional minus sign, then digits.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 # Plain decimal text: digits with at most one dot, no sign or spaces, and
 # at least one digit.
-DECIMAL_TEXT_PATTERN = r"^(?=.*[0-9])[0-9]*\.?[0-9]*$"
+DECIMAL_TEXT_PATTERN = r"^(?=.*[0-9])[0-9]*\.?[0-9]*\z"
 
 
 def col(c: ColumnLike) -> Column:

@@ -1,17 +1,10 @@
 """Column profiles: estimated distinct counts per column.
 
-The table is unpivoted to (column, value) pairs and each column gets a
-HyperLogLog++ sketch (``approx_count_distinct``) as a grouped aggregate.
-Sketches merge map-side, so the shuffle carries one small sketch per
-column and task, whatever the table size; one sketch per group also keeps
-the aggregation buffer small, which one wide row holding every column's
-sketch is not.
-
-A sketch's error is relative, but for a column with few distinct values a
-single hash collision already costs several percent. Columns whose
-estimate is below ``exact_below`` are therefore counted exactly in a second
-pass: their distinct values are bounded by that limit, so the exact count
-shuffles at most about ``exact_below`` values per column and task.
+The table is unpivoted to (column, value) pairs and each column gets one
+HyperLogLog sketch as a grouped aggregate. Sketches merge map-side, so the
+shuffle carries one small sketch per column and task, whatever the table size.
+The sketches list their values while these are few, so small columns come out
+exact and large ones within about a percent, by one method in one pass.
 """
 
 from __future__ import annotations
@@ -19,15 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketches: 1% (16,384 registers), so
-# large columns stay five deviations inside a 5% error.
-DEFAULT_RSD = 0.01
-# Columns estimated below this many distinct values are counted exactly.
-DEFAULT_EXACT_BELOW = 50_000
+# Binary logarithm of a sketch's registers: an error of about 0.3%.
+SKETCH_SIZE = 17
 
 
-def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None, rsd: float = DEFAULT_RSD,
-                            exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Rows of (column_name, distinct_values): estimated distinct non-NULL values.
 
     Values compare exactly: text is binary, and numbers and dates are
@@ -35,17 +24,10 @@ def approx_distinct_profile(df: DataFrame, cols: list[str] | None = None, rsd: f
     values are. NULL is not counted, so an all-NULL column gives 0.
     """
     cols = cols or df.columns
-    estimates = {r["column_name"]: r["distinct_values"]
-                 for r in _values(df, cols).groupBy("column_name").agg(
-                     F.approx_count_distinct("_value", rsd).alias("distinct_values")).collect()}
-    small = [c for c in cols if estimates.get(c, 0) < exact_below]
-    exact = {}
-    if small:
-        exact = {r["column_name"]: r["n"] for r in _values(df, small).filter(F.col("_value").isNotNull())
-                 .distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    spark = df.sparkSession
-    rows = [(c, float(exact.get(c, 0) if c in small else estimates[c])) for c in cols]
-    return spark.createDataFrame(rows, "column_name string, distinct_values double")
+    counted = _values(df, cols).groupBy("column_name").agg(F.coalesce(F.hll_sketch_estimate(
+        F.hll_sketch_agg("_value", SKETCH_SIZE)), F.lit(0)).cast("double").alias("distinct_values"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counted, "column_name", "left").fillna(0.0, ["distinct_values"])
 
 
 def _values(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from tablewash.functions.expressions import INTEGER_TEXT_PATTERN, as_double, as_
 from tablewash.functions.predicates import contains_text, holds
 from tablewash.operators import analysis, cleaning, joins
 from tablewash.operators.validation import quarantine
-from tablewash.sources.tables import create_temp_table, create_view, drop_table_if_exists, read_table, table_path
+from tablewash.sources.tables import create_temp_table, create_view, drop_table_if_exists, read_table
 from tablewash.sources.workspace import Workspace
 
 DEATHS = "covid_deaths"
@@ -233,7 +233,7 @@ def merge_daily_feed(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     fresh = batch.select(*DEATHS_COLUMNS).distinct()
     if table is None:
         return fresh
-    return fresh.join(table.select(*KEY), KEY, "left_anti")
+    return fresh.join(table.select(*KEY), KEY, "left_anti").select(*DEATHS_COLUMNS)
 
 
 # ------------------------------------------------------------------- jobs
@@ -294,22 +294,14 @@ def covid_vaccination_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_percentage(snapshot)
 
 
-def register_series_tables(spark: SparkSession, data_dir: str, database: str = "tablewash") -> tuple[str, str]:
-    """Catalog tables over the two series files (external: nothing is copied)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for t in (DEATHS, VACCINATIONS):
-        q = f"{database}.{t}"
-        spark.sql(f"DROP TABLE IF EXISTS {q}")
-        spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{table_path(data_dir, t)}'")
-        names.append(q)
-    return names[0], names[1]
-
-
 def covid_vaccination_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the progress as a stored view over catalog tables and read it back."""
-    deaths, vaccinations = register_series_tables(spark, data_dir)
-    return publish_vaccination_view(spark, deaths, vaccinations, f"tablewash.{VIEW_NAME}")
+    """Publish the progress as a stored view over written tables and read it back.
+
+    Rows inserted into the tables later show in the view.
+    """
+    ws = Workspace(spark, database="tablewash_series")
+    ws.save_all({DEATHS: read_deaths(spark, data_dir), VACCINATIONS: read_vaccinations(spark, data_dir)})
+    return publish_vaccination_view(spark, ws.qualified(DEATHS), ws.qualified(VACCINATIONS), ws.qualified(VIEW_NAME))
 
 
 def covid_validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,10 +318,4 @@ def covid_merge_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_daily_feed(ws: Workspace, batch: DataFrame, name: str = "covid_daily") -> DataFrame:
     """Append the unseen days of ``batch`` to the keyed table ``name``."""
-    current = ws.table(name) if ws.exists(name) else None
-    fresh = merge_daily_feed(current, batch)
-    if current is None:
-        return ws.save(fresh, name)
-    fresh.write.mode("append").parquet(ws.path(name))
-    ws.spark.sql(f"REFRESH TABLE {ws.qualified(name)}")
-    return ws.table(name)
+    return ws.append(merge_daily_feed(ws.table(name) if ws.exists(name) else None, batch), name)

@@ -108,17 +108,17 @@ class SalesTables:
 
     def load(self, batch: DataFrame) -> DataFrame:
         """Replace both tables with a first load cleaned from scratch."""
-        staged = with_sale_day(batch.select(*COLUMNS))
-        staged = self.ws.save(staged, self.STAGED)
-        return self.ws.save(fill_addresses(staged).select(*CLEAN_COLUMNS), self.CLEANED)
+        staged = freeze(with_sale_day(batch.select(*COLUMNS)))
+        return self.ws.save_all({self.STAGED: staged,
+                                 self.CLEANED: fill_addresses(staged).select(*CLEAN_COLUMNS)})[self.CLEANED]
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge a later batch; the first merge into an empty workspace is a load."""
-        if not (self.ws.exists(self.STAGED) and self.ws.exists(self.CLEANED)):
+        """Merge a later batch; the first batch is a load. Both tables are published together."""
+        if not self.ws.exists(self.CLEANED):
             return self.load(batch)
         staged_next, cleaned_next = merge_sales(self.ws.table(self.STAGED), self.ws.table(self.CLEANED),
                                                 batch)
-        return self.ws.replace_all({self.STAGED: staged_next, self.CLEANED: cleaned_next})[self.CLEANED]
+        return self.ws.save_all({self.STAGED: staged_next, self.CLEANED: cleaned_next})[self.CLEANED]
 
 
 # ------------------------------------------------------------------- jobs

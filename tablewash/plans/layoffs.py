@@ -45,8 +45,8 @@ from tablewash.functions.predicates import CASE_ACCENT_INSENSITIVE, is_missing
 from tablewash.operators import analysis, cleaning, filters, joins
 from tablewash.operators.profiling import approx_distinct_profile
 from tablewash.operators.validation import quarantine
-from tablewash.sources.tables import create_table, create_table_like, insert_select, read_table, table_path
 from tablewash.session import freeze
+from tablewash.sources.tables import cast_by_position, files_digest, read_table
 from tablewash.sources.workspace import Workspace
 
 TABLE = "layoffs"
@@ -351,19 +351,27 @@ class LayoffsTables:
 
     def load(self, raw: DataFrame) -> DataFrame:
         """Replace the tables with a first load cleaned from scratch."""
-        staged = self.ws.save(keep_first_copies(raw.select(*COLUMNS)), self.STAGED)
-        cleaned = self.ws.save(clean_staged(staged), self.CLEANED)
+        staged = freeze(keep_first_copies(raw.select(*COLUMNS)))
+        cleaned = freeze(clean_staged(staged))
+        tables = {self.STAGED: staged, self.CLEANED: cleaned}
         if self.monthly:
-            self.ws.save(monthly_totals(cleaned), self.MONTHLY)
-        return cleaned
+            tables[self.MONTHLY] = monthly_totals(cleaned)
+        return self.ws.save_all(tables)[self.CLEANED]
 
     def merge(self, raw: DataFrame) -> DataFrame:
-        """Merge a later batch of raw rows; into an empty workspace it is a load."""
-        if not all(self.ws.exists(n) for n in self._names()):
+        """Merge a later batch of raw rows; the first batch is a load.
+
+        Tables are published together, so a missing one means that none was
+        ever committed, or that the workspace was loaded without it.
+        """
+        there = [name for name in self._names() if self.ws.exists(name)]
+        if not there:
             return self.load(raw)
+        if there != self._names():
+            raise ValueError(f"{self.ws.root} has {there}, but {self._names()} are to be kept current")
         tables = merge_layoffs(self.ws.table(self.STAGED), self.ws.table(self.CLEANED), raw,
                                self.ws.table(self.MONTHLY) if self.monthly else None)
-        return self.ws.replace_all(tables)[self.CLEANED]
+        return self.ws.save_all(tables)[self.CLEANED]
 
 
 # ------------------------------------------------------------------- jobs
@@ -374,19 +382,13 @@ def _workspace(spark: SparkSession) -> Workspace:
 
 def layoffs_stage_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table into ``layoffs_staging`` with the same schema."""
-    ws = _workspace(spark)
-    raw = read_raw(spark, data_dir)
-    create_table_like(ws, "layoffs_staging", raw)
-    insert_select(raw, ws.qualified("layoffs_staging"))
-    return ws.table("layoffs_staging")
+    return _workspace(spark).save(read_raw(spark, data_dir), "layoffs_staging")
 
 
 def layoffs_number_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a typed staging table with ``row_num`` and insert every numbered raw row."""
-    ws = _workspace(spark)
-    create_table(ws, "layoffs_numbered", NUMBERED_SCHEMA)
-    insert_select(number_raw_copies(read_raw(spark, data_dir)), ws.qualified("layoffs_numbered"))
-    return ws.table("layoffs_numbered")
+    numbered = number_raw_copies(read_raw(spark, data_dir))
+    return _workspace(spark).save(cast_by_position(numbered, NUMBERED_SCHEMA), "layoffs_numbered")
 
 
 def layoffs_find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,36 +398,33 @@ def layoffs_find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layoffs_remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed, numbered staging table without its surplus copies."""
-    return _write_deduplicated(spark, data_dir, _workspace(spark))
+    return _write_deduplicated(read_raw(spark, data_dir), _workspace(spark))
 
 
-def _write_deduplicated(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+def _write_deduplicated(raw: DataFrame, ws: Workspace) -> DataFrame:
     # The delete of rows numbered above 1 is a filter inside the same plan:
     # Parquet tables have no DELETE, and writing the surplus only to drop it
     # again would double the write.
-    create_table(ws, "layoffs_staging2", NUMBERED_SCHEMA)
-    insert_select(keep_first_copies(read_raw(spark, data_dir)), ws.qualified("layoffs_staging2"))
-    return ws.table("layoffs_staging2")
+    typed = cast_by_position(keep_first_copies(raw), NUMBERED_SCHEMA)
+    return ws.save(typed, "layoffs_staging2")
 
 
 def layoffs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning job; writes ``layoffs_staging2`` and ``layoffs_clean``.
+    """The whole cleaning job: a staging copy, its deduplicated form, and ``layoffs_clean``.
 
     The raw table is only read. The deduplicated staging table is written
     once, so the fill step's three reads of it are plain scans.
     """
     ws = _workspace(spark)
-    staged = _write_deduplicated(spark, data_dir, ws)
-    return ws.save(clean_staged(staged), "layoffs_clean",
-                   properties={"source": table_path(data_dir, TABLE)})
+    source = files_digest(read_raw(spark, data_dir))
+    staged = _write_deduplicated(layoffs_stage_copy(spark, data_dir), ws)
+    return ws.save(clean_staged(staged), "layoffs_clean", source=source)
 
 
 def cleaned_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table for ``data_dir``, built once and then reused."""
-    ws = _workspace(spark)
-    if ws.property("layoffs_clean", "source") == table_path(data_dir, TABLE):
-        return ws.table("layoffs_clean")
-    return layoffs_clean(spark, data_dir)
+    """The cleaned table for the files now in ``data_dir``, built once and then reused."""
+    cleaned = _workspace(spark).made_from("layoffs_clean", files_digest(read_raw(spark, data_dir)))
+    return layoffs_clean(spark, data_dir) if cleaned is None else cleaned
 
 
 def layoffs_company_lookup(spark: SparkSession, data_dir: str, name: str = DEFAULT_COMPANY) -> DataFrame:

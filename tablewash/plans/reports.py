@@ -51,8 +51,7 @@ def publish(ws: Workspace, prefix: str, results: dict[str, DataFrame]) -> DataFr
     written = []
     for name, df in results.items():
         table = f"{prefix}_{name}"
-        ws.save(df, table)
-        written.append(ws.table(table).agg(F.count(F.lit(1)).alias("rows")).select(
+        written.append(ws.save(df, table).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("result_set"), F.lit(ws.qualified(table)).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, written)
 

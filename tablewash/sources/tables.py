@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
+def files_digest(table: DataFrame) -> str:
+    """A digest of a scanned table's files: their paths, sizes and modification times."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns)),
+                    F.sum(F.xxhash64(F.lit("files"), *files.columns).cast("decimal(38,0)"))).first()
+    return "/".join(map(str, row))
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table or view by (optionally qualified) name."""
     return spark.table(name)

@@ -1,27 +1,28 @@
-"""The database and folder where jobs write their tables.
-
-Each table is a Parquet folder under the workspace root, registered as an
-external catalog table in the workspace database. On a cluster the root
-must be shared storage; by default it sits under the session's warehouse
-folder (``spark.sql.warehouse.dir``).
-
-Writes are whole-table overwrites. A job that rewrites a table it is also
-reading (a merge) first cuts the lineage with a reliable checkpoint into
-``spark.checkpoint.dir``, so the write never reads the files it replaces
-and a lost executor recomputes from the checkpoint rather than from a
-half-written table.
+"""The folder and database where jobs write their tables.
+
+Nothing is ever overwritten. Every write goes to a folder of its own, and a
+small commit record then says which folders make up each table. All tables of
+one call share one record, so readers see all of them or none, and a job that
+dies midway leaves the last committed tables as they were. A DataFrame returned
+here reads its own version, whatever later calls or other jobs write.
+
+Each table is also registered in the workspace's database under its name, for
+SQL users; the library itself never looks tables up there. On a cluster the root
+must be shared storage; by default it sits under the session's warehouse folder
+(``spark.sql.warehouse.dir``). One job at a time should change a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewash.session import checkpoint_dir
-
 DEFAULT_DATABASE = "tablewash"
+COMMIT_SCHEMA = "number long, id string, name string, folders array<string>, source string"
 
 
 class Workspace:
@@ -43,70 +44,75 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """True when the table's files exist under this workspace's root.
-
-        The files decide, not the catalog: another workspace sharing the
-        database name may have registered the same table name at its own
-        root. Existing files are (re-)registered here, which also restores
-        tables written by an earlier session.
-        """
+    def _commits(self) -> list:
+        """Every committed version of every table, oldest first."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        if not self._registered_here(name):
-            self._register(name)
-        return True
-
-    def _registered_here(self, name: str) -> bool:
-        """True when the catalog entry for ``name`` points at this workspace's files."""
-        q = self.qualified(name)
-        if not self.spark.catalog.tableExists(q):
-            return False
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").collect()
-        location = next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
-        if location is None:
-            return False
-        # the catalog may add a scheme ("file:") to a path given without one
-        here = self.path(name).rstrip("/")
-        return location.rstrip("/").endswith(here.split(":", 1)[-1] if "://" not in here else here)
+            commits = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
+                self.path("commits"))
+        except AnalysisException as missing:
+            if missing.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return commits.orderBy("number", "id").collect()
+
+    def _version(self, name: str, source: str | None = None):
+        return next((c for c in reversed(self._commits())
+                     if c["name"] == name and source in (None, c["source"])), None)
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+    def exists(self, name: str) -> bool:
+        """True once a version of the table is committed."""
+        return self._version(name) is not None
 
-    def _register(self, name: str, properties: dict[str, str] | None = None) -> None:
+    def table(self, name: str) -> DataFrame:
+        """The last committed version; raises if there is none or its files are damaged."""
+        version = self._version(name)
+        if version is None:
+            raise LookupError(f"no table {name} in {self.root}")
+        return self.spark.read.parquet(*version["folders"])
+
+    def made_from(self, name: str, source: str) -> DataFrame | None:
+        """The last version of a table that was saved with this ``source``, if any."""
+        version = self._version(name, source)
+        return self.spark.read.parquet(*version["folders"]) if version else None
+
+    def _write(self, df: DataFrame, name: str) -> str:
+        folder = f"{self.path(name)}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return folder
+
+    def _commit(self, tables: dict[str, list[str]], source: str | None = None) -> dict[str, DataFrame]:
+        number = max((c["number"] for c in self._commits()), default=0) + 1
+        commit = uuid.uuid4().hex
+        rows = [(number, commit, name, folders, source) for name, folders in tables.items()]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(f"{self.path('commits')}/{commit}")
+        for name, folders in tables.items():
+            self._register(name, folders)
+        return {name: self.spark.read.parquet(*folders) for name, folders in tables.items()}
+
+    def _register(self, name: str, folders: list[str]) -> None:
+        """One folder becomes a table that takes inserts, several a view over them."""
         q = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        props = ""
-        if properties:
-            items = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in properties.items())
-            props = f" TBLPROPERTIES ({items})"
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{_quote(self.path(name))}'{props}")
-
-    def save(self, df: DataFrame, name: str, properties: dict[str, str] | None = None,
-             partition_by: list[str] | None = None) -> DataFrame:
-        """Overwrite table ``name`` with ``df`` and return the table as written."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._register(name, properties)
-        return self.table(name)
-
-    def replace(self, df: DataFrame, name: str, properties: dict[str, str] | None = None) -> DataFrame:
-        """Overwrite a table with a result that may read from that same table."""
-        return self.replace_all({name: df})[name]
-
-    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Overwrite several tables whose new contents read the old ones.
-
-        Every new result is checkpointed before any table is written, so no
-        result reads files that an earlier write in the same call replaced.
-        """
-        checkpoint_dir(self.spark)
-        frozen = {name: df.checkpoint(eager=True) for name, df in tables.items()}
-        return {name: self.save(df, name) for name, df in frozen.items()}
+        if self.spark.catalog.tableExists(q):
+            kind = "VIEW" if self.spark.catalog.getTable(q).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} IF EXISTS {q}")
+        if len(folders) == 1:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {q} USING parquet LOCATION '{_quote(folders[0])}'")
+        else:
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS {parts}")
+
+    def save(self, df: DataFrame, name: str, source: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return it as written."""
+        return self._commit({name: [self._write(df, name)]}, source)[name]
+
+    def save_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write new versions of several tables, which may read the old ones, and publish them at once."""
+        return self._commit({name: [self._write(df, name)] for name, df in tables.items()})
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows to a table; only the new rows are written."""
+        version = self._version(name)
+        return self._commit({name: [*(version["folders"] if version else []), self._write(df, name)]})[name]
 
     def create_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A typed empty table (CREATE TABLE with NULL defaults)."""
@@ -117,12 +123,6 @@ class Workspace:
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self.save(empty, name)
 
-    def property(self, name: str, key: str) -> str | None:
-        if not self.exists(name):
-            return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return {r["key"]: r["value"] for r in rows}.get(key)
-
 
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")

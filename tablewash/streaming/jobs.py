@@ -181,7 +181,7 @@ class ProgressTables:
         recomputed = covid.vaccination_progress(all_deaths, all_vax)
         if self.ws.exists(self.PROGRESS):
             kept = self.ws.table(self.PROGRESS).join(touched, "location", "left_anti")
-            self.ws.replace(kept.unionByName(recomputed), self.PROGRESS)
+            self.ws.save(kept.unionByName(recomputed), self.PROGRESS)
         else:
             self.ws.save(recomputed, self.PROGRESS)
         batch.unpersist()

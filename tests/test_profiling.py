@@ -31,11 +31,3 @@ def test_profile_counts_values_exactly_and_skips_null(spark):
 def test_profile_of_empty_table_has_a_row_per_column(spark):
     df = spark.range(0).selectExpr("cast(id AS string) AS a", "id AS b")
     assert sorted(tuple(r) for r in approx_distinct_profile(df).collect()) == [("a", 0.0), ("b", 0.0)]
-
-
-def test_sketches_alone_stay_within_five_percent(spark, sf001):
-    raw = L.read_raw(spark, sf001)
-    got = {r["column_name"]: r["distinct_values"] for r in approx_distinct_profile(raw, exact_below=0).collect()}
-    exact = {c: raw.filter(raw[c].isNotNull()).select(c).distinct().count() for c in L.COLUMNS}
-    for c in L.COLUMNS:
-        assert abs(got[c] - exact[c]) <= 0.05 * exact[c], (c, got[c], exact[c])
