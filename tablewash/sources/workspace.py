@@ -53,7 +53,7 @@ class Workspace:
             if missing.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        return commits.orderBy("number", "id").collect()
+        return sorted(commits.collect(), key=lambda c: (c["number"], c["id"]))
 
     def _version(self, name: str, source: str | None = None):
         return next((c for c in reversed(self._commits())
@@ -83,8 +83,11 @@ class Workspace:
     def _commit(self, tables: dict[str, list[str]], source: str | None = None) -> dict[str, DataFrame]:
         number = max((c["number"] for c in self._commits()), default=0) + 1
         commit = uuid.uuid4().hex
-        rows = [(number, commit, name, folders, source) for name, folders in tables.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(f"{self.path('commits')}/{commit}")
+        rows = [F.struct(F.lit(number).alias("number"), F.lit(commit).alias("id"), F.lit(name).alias("name"),
+                         F.array(*map(F.lit, folders)).alias("folders"), F.lit(source).cast("string").alias("source"))
+                for name, folders in tables.items()]
+        record = self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+        record.write.json(f"{self.path('commits')}/{commit}")
         for name, folders in tables.items():
             self._register(name, folders)
         return {name: self.spark.read.parquet(*folders) for name, folders in tables.items()}
