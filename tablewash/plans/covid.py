@@ -266,6 +266,18 @@ def covid_deaths_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     return deaths_by_continent(read_deaths(spark, data_dir))
 
 
+def deaths_by_continent_summed(deaths: DataFrame) -> DataFrame:
+    """Each continent's deaths summed over its countries' peaks, beside the highest single peak."""
+    peaks = countries(deaths).groupBy("continent", "location").agg(F.max(as_integer("total_deaths")).alias("peak"))
+    return peaks.groupBy("continent").agg(
+        F.sum("peak").alias("summed_death_count"), F.max("peak").alias("highest_death_count")).orderBy(
+        F.col("summed_death_count").desc_nulls_last())
+
+
+def covid_deaths_by_continent_summed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deaths_by_continent_summed(read_deaths(spark, data_dir))
+
+
 def covid_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_totals(read_deaths(spark, data_dir))
 

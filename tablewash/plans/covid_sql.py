@@ -111,3 +111,10 @@ SELECT DISTINCT * FROM covid_deaths
 COVID_DISTINCT_VACCINATION_DAYS_SQL = """
 SELECT DISTINCT * FROM covid_vaccinations
 """
+
+COVID_DEATHS_BY_CONTINENT_SUMMED_SQL = """
+SELECT continent, CAST(sum(peak) AS BIGINT) AS summed_death_count, max(peak) AS highest_death_count
+FROM (SELECT continent, location, max(CAST(total_deaths AS INTEGER)) AS peak
+      FROM covid_deaths WHERE continent IS NOT NULL GROUP BY ALL)
+GROUP BY continent ORDER BY 2 DESC NULLS LAST
+"""

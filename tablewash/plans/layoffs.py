@@ -250,6 +250,11 @@ def totals_by_country(cleaned: DataFrame) -> DataFrame:
     return _totals_by(cleaned, "country")
 
 
+def totals_by_stage(cleaned: DataFrame) -> DataFrame:
+    """Total per funding stage; a missing stage is a group apart from 'Unknown'."""
+    return _totals_by(cleaned, "stage")
+
+
 def totals_by_year(cleaned: DataFrame) -> DataFrame:
     """Total per calendar year; rows without a date form the NULL year."""
     out = analysis.sum_by_period(cleaned, year_of("date"), "year", "total_laid_off")
@@ -498,6 +503,10 @@ def layoffs_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_country(cleaned_layoffs(spark, data_dir))
 
 
+def layoffs_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals_by_stage(cleaned_layoffs(spark, data_dir))
+
+
 def layoffs_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_year(cleaned_layoffs(spark, data_dir))
 

@@ -114,6 +114,11 @@ SELECT min(country) AS country, CAST(sum(total_laid_off) AS BIGINT) AS total_lai
 FROM cleaned GROUP BY lower(strip_accents(country)) ORDER BY 2 DESC NULLS LAST
 """
 
+LAYOFFS_BY_STAGE_SQL = CLEANED_LAYOFFS_CTE + """
+SELECT min(stage) AS stage, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM cleaned GROUP BY lower(strip_accents(stage)) ORDER BY 2 DESC NULLS LAST
+"""
+
 LAYOFFS_BY_YEAR_SQL = CLEANED_LAYOFFS_CTE + """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
 FROM cleaned GROUP BY 1 ORDER BY 1 DESC NULLS LAST
