@@ -6,14 +6,15 @@ linked documents form groups.
 
 The join filters by prefix. If shingles are put in one order everywhere, two
 similar sets must share one of the first few (about a fifth) of each. The order
-is rarest first, so a document whose prefix holds only shingles of its own has
-no partner, and frequent passages rarely count. To keep the counting small, it
-happens in two steps:
+is rarest first, so frequent passages rarely count. Rarity comes from a table of
+fixed size: shingles fall into ``SLOTS`` slots by hash, and all shingles of all
+documents are counted by slot. Any order gives right results; a fuller slot only
+makes it a little less selective. Two steps keep the comparing small:
 
-1. In hash order, the first 30% of a document's shingles must hold a number
-   that its partner shares. Documents that share fewer with all others are out.
-2. The remaining documents' shingles are counted and put in rarest-first order.
-   Most documents have more unique shingles than the prefix holds, and are out.
+1. The first quarter of a document's shingles must hold a number that its partner
+   shares. Documents that share fewer with all others are out.
+2. Of the remaining documents, the shingles in the prefix that several share are
+   kept.
 
 What is left is joined on prefix shingles, with filters on length, position and
 suffix, and each pair's whole sets are compared once. Exact copies are one
@@ -43,6 +44,9 @@ from tablewash.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
+#: Slots by which shingles are counted; the last bits of a shingle's hash are its slot.
+SLOTS = 1 << 16
+SLOT_BITS = np.uint64(16)
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 #: Rounds in which documents are compared with hubs before all remaining pairs are.
@@ -56,11 +60,18 @@ def prefix_size(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
 def shared_in_prefix(size: np.ndarray) -> np.ndarray:
     """How many shingles similar sets share, at least, if their prefixes are longer by as many less one."""
-    return 1 + size // 10
+    return 1 + size // 20
 
 
-def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, set sizes, all sets' shingle hashes in ascending order) of some texts at a time."""
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _sets(texts: pa.Array, ranks: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, set sizes, all sets' shingles in ascending order) of some texts at a time.
+
+    With ``ranks``, the rank of a shingle's slot takes the place of its first bits.
+    """
     for chunk in word_chunks(texts):
         words, counts = chunk.hashes(), chunk.words_per_text()
         first = np.concatenate([[0], np.cumsum(counts)])
@@ -72,6 +83,8 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         if len(short):
             whole = [gram_hashes(words[first[i]:first[i + 1]], int(counts[i]))[0] + np.uint64(counts[i]) for i in short]
             grams, text = np.concatenate([grams, np.array(whole, np.uint64)]), np.concatenate([text, short])
+        if ranks is not None:
+            grams = (ranks[_slots(grams)] << (np.uint64(64) - SLOT_BITS)) | (grams >> SLOT_BITS)
         order = np.lexsort((grams, text))
         grams, text = grams[order], text[order]
         new = np.ones(len(grams), bool)
@@ -83,30 +96,61 @@ def _lists(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(hashes.view(np.int64)))
 
 
-def shingle_sets(docs: DataFrame, keep: str = "all", key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``id``, set size ``n``, a digest of the set, and its shingles in hash order.
+def describe_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: ``id``, set size ``n`` and a digest of the set.
 
-    ``keep`` says which shingles: "all", those of the "prefix", or "none".
+    One more row for each partition has the number of its shingles by slot in ``slots``.
     """
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "n", "digest", "digest2", "slots"]
+        slots = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for row, sizes, shingles in _sets(batch["text"]):
+                end = np.cumsum(sizes)
+                totals = [np.concatenate([[0], np.cumsum(x)]).astype(np.uint64) for x in (shingles, mix(shingles))]
+                slots += np.bincount(_slots(shingles), minlength=SLOTS)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(row, len(sizes)), pa.array(sizes.astype(np.int64)),
+                     *(pa.array((total[end] - total[end - sizes]).view(np.int64)) for total in totals),
+                     pa.nulls(len(sizes), pa.list_(pa.int64()))], names)
+        none = pa.nulls(1, pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([slots], pa.list_(pa.int64()))], names)
+
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return rows.mapInArrow(describe, "id long, n long, digest long, digest2 long, slots array<long>")
+
+
+def rank_slots(described: DataFrame) -> np.ndarray:
+    """The rank of every slot, the emptiest first."""
+    totals = np.zeros(SLOTS, np.int64)
+    counts = described.select(F.posexplode("slots").alias("slot", "count")).groupBy("slot").agg(F.sum("count"))
+    for slot, count in counts.collect():  # one row for each slot, however many documents
+        totals[slot] = count
+    ranks = np.empty(SLOTS, np.uint64)
+    ranks[np.argsort(totals, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
+    return ranks
+
+
+def shingle_sets(docs: DataFrame, ranks: np.ndarray, prefix_only: bool = False, key: str = "doc_id",
+                 text: str = "text") -> DataFrame:
+    """Per row: ``id``, set size ``n``, and its ``shingles``, rarest first; only the first ones if so asked."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, sizes, hashes in _sets(batch["text"]):
-                first = np.concatenate([[0], np.cumsum(sizes)])
-                sums = np.concatenate([[0], np.cumsum(hashes)]).astype(np.uint64)
-                more = np.concatenate([[0], np.cumsum(mix(hashes))]).astype(np.uint64)
+            for row, sizes, shingles in _sets(batch["text"], shared.value):
                 kept = sizes
-                if keep != "all":
-                    kept = np.where((sizes > 0) & (keep == "prefix"), prefix_size(sizes) + shared_in_prefix(sizes) - 1, 0)
-                    place = np.arange(len(hashes)) - np.repeat(first[:-1], sizes)
-                    hashes = hashes[place < np.repeat(kept, sizes)]
-                digest = [(total[first[1:]] - total[first[:-1]]).view(np.int64) for total in (sums, more)]
+                if prefix_only:
+                    kept = np.where(sizes > 0, prefix_size(sizes) + shared_in_prefix(sizes) - 1, 0)
+                    place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    shingles = shingles[place < np.repeat(kept, sizes)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(row, len(sizes)), pa.array(sizes.astype(np.int64)), *map(pa.array, digest),
-                     _lists(hashes, kept)], ["id", "n", "digest", "digest2", "shingles"])
+                    [batch["id"].slice(row, len(sizes)), pa.array(sizes.astype(np.int64)), _lists(shingles, kept)],
+                    ["id", "n", "shingles"])
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(shingle, "id long, n long, digest long, digest2 long, shingles array<long>")
+    return rows.mapInArrow(shingle, "id long, n long, shingles array<long>")
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -114,20 +158,11 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
 
 
-def rare_first_prefixes(candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``id``, ``n``, ``place`` and ``shingle`` for the shared shingles in each document's prefix.
-
-    ``candidates`` has ``id``, ``n`` and whole ``shingles``. Unique shingles come
-    first in the order; they only push shared ones out of the prefix.
-    """
-    rows = candidates.select("id", "n", F.explode("shingles").alias("shingle"))
-    shared = rows.join(_shared(rows), "shingle")
-    ordered = shared.groupBy("id", "n").agg(F.sort_array(F.collect_set(F.struct("documents", "shingle"))).alias("shared"))
-    unique = F.col("n") - F.size("shared")
-    room = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - unique
-    return ordered.filter(room > 0).select(
-        "id", "n", unique.alias("unique"), F.posexplode(F.slice("shared", 1, room.cast("int"))).alias("at", "one")).select(
-        "id", "n", (F.col("unique") + F.col("at")).alias("place"), F.col("one.shingle").alias("shingle"))
+def shared_prefixes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``id``, ``n``, ``place`` and ``shingle`` for the shared shingles in each set's prefix."""
+    size = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    rows = sets.filter("n > 0").select("id", "n", F.posexplode(F.slice("shingles", 1, size.cast("int"))).alias("place", "shingle"))
+    return rows.join(_shared(rows).select("shingle"), "shingle", "left_semi")
 
 
 def _may_link(percent: int) -> Column:
@@ -141,8 +176,8 @@ def _may_link(percent: int) -> Column:
 def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough, each compared once.
 
-    The suffix filter comes first: sets are in hash order, so how many shingles lie
-    below the middle of the hashes bounds the overlap.
+    The suffix filter comes first: sets are in one order, so how many shingles lie
+    below its middle bounds the overlap.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,27 +241,26 @@ def _pick(docs: DataFrame, ids: DataFrame, how: str, key: str) -> DataFrame:
     return docs.join(ids, F.col(key).cast("long") == F.col("_id"), how)
 
 
-def possible_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` of documents that share enough of their prefix with others to have a partner."""
-    rows = shingle_sets(docs, "prefix", key, text).select("id", "n", F.explode("shingles").alias("shingle"))
+def possible_near_copies(docs: DataFrame, ranks: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` of documents that share enough of their first shingles with others to have a partner."""
+    rows = shingle_sets(docs, ranks, True, key, text).select("id", "n", F.explode("shingles").alias("shingle"))
     shared = rows.join(_shared(rows).select("shingle"), "shingle", "left_semi").groupBy("id", "n").count()
-    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select("id").distinct()
+    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") / 20)).select("id").distinct()
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key it is linked with."""
     digest = ["n", "digest", "digest2"]
-    rows = freeze(shingle_sets(docs, "none", key, text).drop("shingles"))
+    described = freeze(describe_sets(docs, key, text))
+    ranks = rank_slots(described)
+    rows = described.filter("slots IS NULL").drop("slots")
     # exact copies of a set are one document from here on, known by the smallest key
     copies = freeze(rows.filter("n > 0").groupBy(*digest).agg(F.min("id").alias("first")))
     surplus = freeze(rows.join(copies, digest).filter("id <> first").select("id"))
     single = _pick(docs, surplus, "left_anti", key)
-    near = freeze(possible_near_copies(single, key, text))
-    sets = freeze(shingle_sets(_pick(single, near, "left_semi", key), "all", key, text).select("id", "n", "shingles"))
-    prefixes = freeze(rare_first_prefixes(sets, percent))
-    # few documents have shared shingles in their prefix; only their sets are compared
-    compared = freeze(sets.join(prefixes.select("id").distinct(), "id", "left_semi"))
-    groups = similar_groups(prefixes, compared, percent)
+    near = freeze(possible_near_copies(single, ranks, key, text))
+    sets = freeze(shingle_sets(_pick(single, near, "left_semi", key), ranks, False, key, text))
+    groups = similar_groups(freeze(shared_prefixes(sets, percent)), sets, percent)
     known = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         *digest, F.coalesce("group", "first").alias("group"))
     return rows.join(known, digest, "left").select(
