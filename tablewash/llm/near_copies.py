@@ -47,6 +47,8 @@ PERCENT = 80
 #: Slots by which shingles are counted; the last bits of a shingle's hash are its slot.
 SLOTS = 1 << 16
 SLOT_BITS = np.uint64(16)
+#: Parts into which the suffix filter divides sets, a power of two.
+PARTS = 128
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 #: Rounds in which documents are compared with hubs before all remaining pairs are.
@@ -173,12 +175,38 @@ def _may_link(percent: int) -> Column:
     return (100 * small >= percent * large) & ((100 + percent) * most >= percent * (F.col("a.n") + F.col("b.n")))
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough, each compared once.
+def outline_sets(sets: DataFrame) -> DataFrame:
+    """``id`` and ``outline``: how many of a set's shingles fall into each of ``PARTS`` parts by hash."""
 
-    The suffix filter comes first: sets are in one order, so how many shingles lie
-    below its middle bounds the overlap.
-    """
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["shingles"].offsets.to_numpy()
+            shingles = batch["shingles"].values.to_numpy(zero_copy_only=False)[at[0]:at[-1]]
+            part = np.repeat(np.arange(batch.num_rows), np.diff(at)) * PARTS + (shingles & (PARTS - 1))
+            counts = np.bincount(part, minlength=batch.num_rows * PARTS).reshape(-1, PARTS).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([row.tobytes() for row in counts], pa.binary())],
+                                             ["id", "outline"])
+
+    return sets.select("id", "shingles").mapInArrow(outline, "id long, outline binary")
+
+
+def filter_suffixes(pairs: DataFrame, outlines: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (``a``, ``b``) that may be similar: sets share at most the smaller count in each part."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[side].to_pylist()), np.int32).reshape(-1, PARTS) for side in ("oa", "ob"))
+            most, total = np.minimum(x, y).sum(axis=1, dtype=np.int64), (x.sum(axis=1) + y.sum(axis=1)).astype(np.int64)
+            keep = pa.array((100 + percent) * most >= percent * total)
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
+
+    left = pairs.join(outlines.select(F.col("id").alias("a"), F.col("outline").alias("oa")), "a")
+    both = left.join(outlines.select(F.col("id").alias("b"), F.col("outline").alias("ob")), "b")
+    return both.select("a", "b", "oa", "ob").mapInArrow(bound, "a long, b long")
+
+
+def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough, each compared once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,16 +218,13 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
             linked = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
                 x, y = left[at[i]:at[i + 1]], right[bt[i]:bt[i + 1]]
-                needed = -(-percent * (len(x) + len(y)) // (100 + percent))
-                half = np.uint64(1 << 63)
-                low, low2 = np.searchsorted(x, half), np.searchsorted(y, half)
-                if min(low, low2) + min(len(x) - low, len(y) - low2) < needed:
-                    continue
                 where = np.searchsorted(y, x)
-                linked[i] = (y[np.minimum(where, len(y) - 1)] == x).sum() >= needed
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(linked)), batch["b"].filter(pa.array(linked))],
-                                             ["a", "b"])
+                linked[i] = (100 + percent) * int((y[np.minimum(where, len(y) - 1)] == x).sum()) >= percent * (len(x) + len(y))
+            keep = pa.array(linked)
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = _pick(sets, ids, "left_semi", "id")
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     return both.select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long")
@@ -211,6 +236,7 @@ def similar_groups(prefixes: DataFrame, sets: DataFrame, percent: int = PERCENT)
     ``group`` is the group's smallest id.
     """
     groups = prefixes.select("id").distinct().withColumn("group", F.col("id"))
+    outlines = freeze(outline_sets(sets))
     links = None
     for number in range(HUB_ROUNDS + 1):
         rows = freeze(prefixes.join(groups, "id"))
@@ -225,7 +251,7 @@ def similar_groups(prefixes: DataFrame, sets: DataFrame, percent: int = PERCENT)
             met = left.alias("a").join(left.alias("b"), "shingle").filter("a.group < b.group")
         pairs = met.filter(F.col("a.group") != F.col("b.group")).filter(_may_link(percent)).select(
             F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-        found = freeze(verify(pairs, sets, percent))
+        found = freeze(verify(freeze(filter_suffixes(pairs, outlines, percent)), sets, percent))
         links = found if links is None else links.unionAll(found)
         if found.take(1):
             groups = freeze(groups.select("id").join(connect(links), "id", "left").select(
