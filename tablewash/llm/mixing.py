@@ -84,6 +84,11 @@ def _same_source(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, left["source"].eqNullSafe(right["_source"])).drop("_source")
 
 
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give ``rows`` their source's columns without moving them, so that a very common source stays spread out."""
+    return _same_source(rows, F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources)
+
+
 def solve_multipliers(docs: DataFrame, targets: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """``targets`` with each source's ``multiplier``, by safeguarded Newton steps.
 
@@ -136,7 +141,8 @@ def place_cutoffs(docs: DataFrame, sources: DataFrame, key: str, max_repeats: fl
     by range of the drawing order and goes on within the range where the open
     part is used up; the last takes the nearer end.
     """
-    rated = _same_source(docs, sources).withColumn("rate", _rate(max_repeats))
+    sources = freeze(sources)
+    rated = _with_source(docs, sources).withColumn("rate", _rate(max_repeats))
     down = rated.groupBy("source").agg(F.sum(F.floor("rate") * F.col("size")).alias("sure"))
     open_part = _same_source(sources, down).withColumn("open", F.greatest(F.col("target") - F.col("sure"), F.lit(0.0)))
     drawn = freeze(rated.filter("rate > floor(rate) AND size > 0").select(
@@ -145,8 +151,9 @@ def place_cutoffs(docs: DataFrame, sources: DataFrame, key: str, max_repeats: fl
     by_range = Window.partitionBy("source").orderBy("range")
     for _ in range(PASSES):
         step = F.col("width") / RANGES
-        inside = _same_source(drawn, state.select("source", "low", "width")).withColumn("range", F.floor((F.col("at") - F.col("low")) / step)).filter(
-            F.col("range").between(0, RANGES - 1))
+        ranged = _with_source(drawn, state.select("source", "low", "width")).withColumn(
+            "range", F.floor((F.col("at") - F.col("low")) / step))
+        inside = ranged.filter(F.col("range").between(0, RANGES - 1))
         sums = inside.groupBy("source", "range").agg(F.sum("size").alias("words"))
         # at most RANGES rows per source
         used = sums.withColumn("upto", F.sum("words").over(by_range))
@@ -177,9 +184,7 @@ def balance(docs: DataFrame, targets: DataFrame, key: str = "doc_id", max_repeat
 
 def add_copies(docs: DataFrame, sources: DataFrame, key: str = "doc_id", max_repeats: float = MAX_REPEATS) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each."""
-    if sources.count() <= BROADCAST_SOURCES:
-        sources = F.broadcast(sources)
-    rated = _same_source(docs, sources).withColumn("_rate", _rate(max_repeats))
+    rated = _with_source(docs, sources).withColumn("_rate", _rate(max_repeats))
     more = (F.col("_rate") > F.floor("_rate")) & (F.least(_order(max_repeats, key), F.lit(4.0)) < F.col("cutoff"))
     return rated.withColumn("copies", (F.floor("_rate") + more.cast("int")).cast("long")).drop(
         "_rate", "squares", "multiplier", "filled", "cutoff")
