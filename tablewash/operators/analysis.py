@@ -153,55 +153,12 @@ def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame
     return df.withColumn(name, F.sum(value).over(w))
 
 
-def running_total_by(df: DataFrame, keys: list[str], order: str, value: ColumnLike,
-                     name: str, null_safe: bool = True) -> DataFrame:
+def running_total_by(df: DataFrame, keys: list[str], order: str, value: ColumnLike, name: str) -> DataFrame:
     """Cumulative sum of ``value`` per key, in ``order``; equal orders share it.
 
-    The sum is first reduced to one row per key and order value (a hash
-    aggregate that combines map-side), accumulated over those rows only, and
-    then attached to every row. A key with many rows on one day never sorts
-    them all in one task. NULL values are skipped; the total is NULL while
-    no value has been seen. ``null_safe=False`` declares that keys and order
-    are never NULL, so the totals join on plain equality and can reuse the
-    input's hash partitioning.
+    NULL values are skipped; the total is NULL while no value has been seen.
+    The rows of a key are sorted in one task, so count repeated rows first and
+    expand them afterwards (see :func:`~tablewash.operators.joins.counted_pairs`).
     """
-    step = df.groupBy(*keys, order).agg(F.sum(col(value)).alias("_step"))
-    w = (Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    by = [*keys, order]
-    totals = step.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(by)],
-                         F.sum("_step").over(w).alias(name))
-    cond = None
-    for i, k in enumerate(by):
-        c = df[k].eqNullSafe(totals[f"_r{i}"]) if null_safe else df[k] == totals[f"_r{i}"]
-        cond = c if cond is None else cond & c
-    return df.join(totals, cond, "inner").select(*[df[c] for c in df.columns], totals[name])
-
-
-def sort_by(df: DataFrame, *cols: Column) -> DataFrame:
-    """ORDER BY columns or aliases, either direction; NULLs sort lowest."""
-    return df.orderBy(*cols)
-
-
-def sort_by_position(df: DataFrame, *positions: int) -> DataFrame:
-    """ORDER BY 1-based output positions; a negative position sorts descending."""
-    order = []
-    for p in positions:
-        c = F.col(df.columns[abs(p) - 1])
-        order.append(c.desc() if p < 0 else c.asc())
-    return df.orderBy(*order)
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on a composite key; Catalyst and AQE choose the strategy."""
-    return left.join(right, on, how)
-
-
-def project(df: DataFrame, *cols: ColumnLike) -> DataFrame:
-    """SELECT with aliases."""
-    return df.select(*cols)
-
-
-def with_computed(df: DataFrame, **exprs: Column) -> DataFrame:
-    """SELECT *, expr AS name, ..."""
-    return df.withColumns(exprs)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
+    return df.withColumn(name, F.sum(col(value)).over(w))

@@ -14,12 +14,13 @@ series never count, because the series are joined first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.expressions import INTEGER_TEXT_PATTERN, as_double, as_integer, percent_of, safe_divide
 from tablewash.functions.predicates import contains_text, holds
 from tablewash.operators import analysis, cleaning, joins
+from tablewash.operators.expand import repeat_rows
 from tablewash.operators.validation import quarantine
 from tablewash.sources.tables import create_temp_table, create_view, drop_table_if_exists, read_table
 from tablewash.sources.workspace import Workspace
@@ -52,6 +53,11 @@ def countries(df: DataFrame) -> DataFrame:
     return df.filter(F.col("continent").isNotNull())
 
 
+def at_places(df: DataFrame, where: Column | None) -> DataFrame:
+    """The rows for which ``where`` holds, such as those of one country; all without it."""
+    return df if where is None else df.filter(holds(where))
+
+
 def read_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DEATHS).select(*DEATHS_COLUMNS)
 
@@ -80,17 +86,17 @@ def death_percentage(deaths: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame
     ).orderBy("location", "date")
 
 
-def infected_percentage(deaths: DataFrame) -> DataFrame:
+def infected_percentage(deaths: DataFrame, where: Column | None = None) -> DataFrame:
     """Cumulative cases over population, for every row."""
-    return deaths.select(
+    return at_places(deaths, where).select(
         "location", "date", "population", "total_cases",
         percent_of(as_double("total_cases"), "population").alias("percent_population_infected"),
     ).orderBy("location", "date")
 
 
-def peak_infection(deaths: DataFrame) -> DataFrame:
+def peak_infection(deaths: DataFrame, where: Column | None = None) -> DataFrame:
     """Per location and population: the largest case count and infection share."""
-    out = deaths.groupBy("location", "population").agg(
+    out = at_places(deaths, where).groupBy("location", "population").agg(
         F.max(as_double("total_cases")).alias("highest_infection_count"),
         (F.max(safe_divide(as_double("total_cases"), "population")) * 100)
         .alias("percent_population_infected"),
@@ -98,28 +104,26 @@ def peak_infection(deaths: DataFrame) -> DataFrame:
     return out.orderBy(F.col("percent_population_infected").desc_nulls_last())
 
 
-def deaths_by_location(deaths: DataFrame) -> DataFrame:
+def deaths_by_location(deaths: DataFrame, where: Column | None = None) -> DataFrame:
     """Per country, its largest cumulative death count."""
-    out = analysis.max_by_group(countries(deaths), "location", as_integer("total_deaths"),
+    out = analysis.max_by_group(at_places(countries(deaths), where), "location", as_integer("total_deaths"),
                                 "total_death_count")
     return out.orderBy(F.col("total_death_count").desc_nulls_last())
 
 
-def deaths_by_continent(deaths: DataFrame) -> DataFrame:
+def deaths_by_continent(deaths: DataFrame, where: Column | None = None) -> DataFrame:
     """Per continent, the single highest country peak (a maximum, not a sum)."""
-    out = analysis.max_by_group(countries(deaths), "continent", as_integer("total_deaths"),
+    out = analysis.max_by_group(at_places(countries(deaths), where), "continent", as_integer("total_deaths"),
                                 "total_death_count")
     return out.orderBy(F.col("total_death_count").desc_nulls_last())
 
 
-def global_totals(deaths: DataFrame, where=None, by: list[str] | None = None) -> DataFrame:
+def global_totals(deaths: DataFrame, where: Column | None = None, by: list[str] | None = None) -> DataFrame:
     """Summed new cases and new deaths over countries, and deaths per 100 cases.
 
     One row, or one per ``by`` key; ``where`` narrows the rows first.
     """
-    rows = countries(deaths)
-    if where is not None:
-        rows = rows.filter(holds(where))
+    rows = at_places(countries(deaths), where)
     return analysis.ratio_of_sums(rows, as_integer("new_deaths"), "new_cases", "total_deaths",
                                   "total_cases", "death_percentage", by=by) \
         .select(*(by or []), "total_cases", "total_deaths", "death_percentage")
@@ -136,20 +140,18 @@ def location_search_totals(deaths: DataFrame, term: str = DEFAULT_TERM) -> DataF
 
 # ------------------------------------------------------ vaccination progress
 
-def vaccination_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Case rows of countries paired with the vaccination rows of the same day."""
+def vaccination_progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The six published columns: paired rows of a day with their running vaccination count.
+
+    A day delivered k times on both sides gives k * k pairs. They are counted,
+    summed by their counts, and expanded last.
+    """
     d = countries(deaths).select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
-    # a day delivered k times on both sides gives k * k pairs, built spread out
-    return joins.counted_join(d, v, KEY).select(*PROGRESS_COLUMNS[:5])
-
-
-def vaccination_progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The six published columns: pairs with their running vaccination count."""
-    pairs = vaccination_pairs(deaths, vaccinations)
-    return analysis.running_total_by(pairs, ["location"], "date",
-                                     as_integer("new_vaccinations", wide=True),
-                                     "rolling_people_vaccinated", null_safe=False)
+    pairs = joins.counted_pairs(d, v, KEY)
+    vaccinated = as_integer("new_vaccinations", wide=True) * F.col("_times")
+    running = analysis.running_total_by(pairs, ["location"], "date", vaccinated, "rolling_people_vaccinated")
+    return repeat_rows(running, "_times").select(*PROGRESS_COLUMNS)
 
 
 def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:

@@ -144,8 +144,12 @@ def company_prefix_rows(raw: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 
 
 def missing_industry_rows(raw: DataFrame) -> DataFrame:
-    """Rows whose industry is NULL or empty, NULL first."""
-    return filters.filter_missing(raw, "industry").orderBy(F.col("industry").asc_nulls_first())
+    """Rows whose industry is NULL or empty, NULL first, then by company and the other columns.
+
+    The industry has two values here; the other columns spread the sort.
+    """
+    rest = [c for c in COLUMNS if c != "industry"]
+    return filters.filter_missing(raw, "industry").orderBy(F.col("industry").asc_nulls_first(), *rest)
 
 
 def no_measure_rows(raw: DataFrame) -> DataFrame:
@@ -218,11 +222,11 @@ def closures(cleaned: DataFrame) -> DataFrame:
 
 
 def closures_by_size(cleaned: DataFrame) -> DataFrame:
-    return closures(cleaned).orderBy(F.col("total_laid_off").desc_nulls_last())
+    return closures(cleaned).orderBy(F.col("total_laid_off").desc_nulls_last(), *CLEAN_COLUMNS)
 
 
 def closures_by_funding(cleaned: DataFrame) -> DataFrame:
-    return closures(cleaned).orderBy(F.col("funds_raised_millions").desc_nulls_last())
+    return closures(cleaned).orderBy(F.col("funds_raised_millions").desc_nulls_last(), *CLEAN_COLUMNS)
 
 
 def largest_by_company(cleaned: DataFrame) -> DataFrame:
