@@ -6,8 +6,14 @@ identifiers follow one another in order, with at most ``MAX_GAP`` other
 sentences between two of them (copyright lines, for example). Rules are tried
 longest first, and a sentence serves one licence only.
 
-Null or empty text has no sentences and no licence. Line breaks and comment
-marks inside a sentence don't matter.
+A sentence ends at its punctuation, at a line without words, and around a
+copyright line. Comment marks at the start of lines are dropped first, so a
+licence reads the same in a source file's header as in a text of its own. Known
+sentences are cut by the same code as texts; one that holds a semicolon or colon
+becomes several.
+
+Null or empty text has no sentences and no licence. Line breaks inside a
+sentence don't matter.
 """
 
 from __future__ import annotations
@@ -81,7 +87,10 @@ RULES = [
     ("ISC", ["isc-grant"]),
 ]
 
-_SENTENCE_END = re.compile(r"[.;:!?](?=\s)|\n[ \t]*\n|\Z")
+_SENTENCE_END = re.compile(r"[.;:!?](?=\s)|\n\s*\n|\Z")
+#: What comes before a line's text: blanks and comment marks, some of which are words.
+_LINE_START = re.compile(r"^[^\w\n(©]*(?:(?:dnl|REM)\b[^\w\n(©]*)?", re.MULTILINE)
+_COPYRIGHT_LINE = re.compile(r"^(?:copyright[ \t]*(?:\(c\)|©|[0-9])|\(c\)|©).*$", re.MULTILINE | re.IGNORECASE)
 _WORD = re.compile(r"[a-z0-9]+")
 
 
@@ -89,7 +98,30 @@ def normalise(sentence: str) -> str:
     return " ".join(_WORD.findall(sentence.lower()))
 
 
-KNOWN = {normalise(sentence): name for name, sentence in SENTENCES.items()}
+def split_sentences(text: str) -> Iterator[str]:
+    """The normalised sentences of a text that have words."""
+    text = _COPYRIGHT_LINE.sub("\n\\g<0>\n\n", _LINE_START.sub("", text))
+    start = 0
+    for end in _SENTENCE_END.finditer(text):
+        words = normalise(text[start:end.end()])
+        start = end.end()
+        if words:
+            yield words
+
+
+def _name_sentences() -> dict[str, str]:
+    """Identifiers by normalised sentence; the later parts of an entry are numbered from 2."""
+    known: dict[str, str] = {}
+    for name, text in SENTENCES.items():
+        for number, words in enumerate(split_sentences(text), 1):
+            known.setdefault(words, name if number == 1 else f"{name}-{number}")
+    return known
+
+
+KNOWN = _name_sentences()
+#: Rules by the identifiers that texts give, longest first.
+_PARTS = sorted(((licence, [KNOWN[words] for name in rule for words in split_sentences(SENTENCES[name])])
+                 for licence, rule in RULES), key=lambda r: -len(r[1]))
 #: A sentence without any of these words can't be a known one.
 _HINT = re.compile(r"licen[sc]e|redistribut|permission|provided|copyright notice", re.IGNORECASE)
 
@@ -99,22 +131,17 @@ def known_sentences(text: str) -> tuple[list[str], list[int]]:
     names, places = [], []
     if not _HINT.search(text):
         return names, places
-    start = place = 0
-    for end in _SENTENCE_END.finditer(text):
-        words = normalise(text[start:end.end()])
-        start = end.end()
-        if words:
-            if words in KNOWN:
-                names.append(KNOWN[words])
-                places.append(place)
-            place += 1
+    for place, words in enumerate(split_sentences(text)):
+        if words in KNOWN:
+            names.append(KNOWN[words])
+            places.append(place)
     return names, places
 
 
 def match_rules(names: list[str], places: list[int]) -> list[str]:
     """Licences whose rules the identifiers satisfy, in order of appearance."""
     used, found = set(), []
-    for licence, rule in sorted(RULES, key=lambda r: -len(r[1])):
+    for licence, rule in _PARTS:
         for first, name in enumerate(names):
             if name != rule[0] or first in used:
                 continue

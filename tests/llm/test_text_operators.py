@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -202,6 +203,17 @@ def test_licence_rules_need_their_sentences_in_order():
     assert licences.match_rules(*licences.known_sentences("my licence is old")) == []
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", ";; ", "dnl "])
+def test_each_licence_rule_matches_its_own_text(mark):
+    for licence, rule in licences.RULES:
+        # a file header made up for the test: a copyright line, then the notice in short lines
+        paragraphs = ["Copyright 2020 Foo", *(licences.SENTENCES[name] for name in rule)]
+        lines = [line for p in paragraphs for line in [*textwrap.wrap(p, 60, break_on_hyphens=False), ""]]
+        for header in (lines, [lines[0], *lines[2:]]):
+            text = "\n".join((mark + line).rstrip() for line in header)
+            assert licences.match_rules(*licences.known_sentences(text)) == [licence], text
+
+
 def test_toxicity_learns_held_out_texts(spark, empty):
     # made-up texts; "grubble" and its forms stand for insults
     rows = [(i, " ".join(f"v{(i * 31 + k * 7) % 301}" for k in range(40)) + (f" grubble{'s' * (i % 3)} v1" if i % 4 == 0 else ""),
