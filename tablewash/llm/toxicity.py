@@ -8,7 +8,9 @@ plain numpy on a bounded sample of labelled texts; scoring runs in Spark tasks.
 
 Only the text enters a score. Languages differ in how high harmless texts score,
 so each language has its own threshold for rejecting a text; a language with
-few examples uses the common one.
+few examples uses the common one. Thresholds rest on all labelled texts that
+did not train the network, however many: Spark tasks score them and count them
+by language, label and a fine range of scores.
 
 Null and empty texts get the score of a text in which no filter answers. With no
 labelled texts of both classes, every text scores 0.
@@ -16,14 +18,16 @@ labelled texts of both classes, every text scores 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from tablewash.llm.tokens import ALPHANUMERIC, span_hashes, word_chunks
 from tablewash.sources.tables import read_table
@@ -38,6 +42,13 @@ WIDTHS = (1, 2, 3)
 #: Gradient steps, and texts in each.
 STEPS = 1200
 BATCH = 32
+#: Share of either class that trains the network at most; the others set the thresholds.
+TRAINING_SHARE = 0.8
+#: Ranges in which scores are counted for thresholds, for each unit of log odds.
+RANGES = 64
+#: Up to so many labels are broadcast to pick their texts; with more, all texts are scored
+#: where they are, and only their scores are shuffled.
+BROADCAST_LABELS = 1_000_000
 #: Examples of either class that a language needs for a threshold of its own.
 MIN_FOR_LANGUAGE = 30
 
@@ -84,8 +95,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def score_texts(network: Network, texts: pa.Array) -> np.ndarray:
-    """A score from 0 to 1 for each text of a column."""
+def log_odds(network: Network, texts: pa.Array) -> np.ndarray:
+    """The log odds that each text of a column is toxic."""
     words, stems = network.words @ network.filters, network.stems @ network.filters
     pooled = np.zeros((len(texts), len(network.output)), np.float32)
     for first, counts, word, stem in _buckets(texts):
@@ -95,7 +106,12 @@ def score_texts(network: Network, texts: pa.Array) -> np.ndarray:
         if len(full):
             answers = _answers(words[word] + stems[stem], text)
             pooled[first + full] = np.maximum(np.maximum.reduceat(answers, begin[full]) + network.bias, 0)
-    return _sigmoid(pooled @ network.output + network.offset).astype(np.float64)
+    return (pooled @ network.output).astype(np.float64) + network.offset
+
+
+def score_texts(network: Network, texts: pa.Array) -> np.ndarray:
+    """A score from 0 to 1 for each text of a column."""
+    return _sigmoid(log_odds(network, texts))
 
 
 def fit(examples: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed: int = 0) -> Network:
@@ -157,33 +173,72 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed:
     return Network(words, stems, filters, bias, output, float(offset[0]), {None: 0.5})
 
 
-def _best_threshold(scores: np.ndarray, toxic: np.ndarray, clean_weight: float) -> float:
-    """The threshold with the best F1 if clean texts are ``clean_weight`` times as common as here."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(toxic[order])
-    false = np.cumsum(1 - toxic[order]) * clean_weight
-    f1 = 2 * hits / (hits + false + toxic.sum())
+def _best_threshold(ranges: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The log odds with the best F1 as a threshold, from the number of texts in each range of scores."""
+    ranges, where = np.unique(-ranges, return_inverse=True)
+    clean, toxic = (np.bincount(where, n, len(ranges)) for n in (clean, toxic))
+    hits = np.cumsum(toxic)
+    f1 = 2 * hits / (hits + np.cumsum(clean) + toxic.sum())
     best = int(np.flatnonzero(f1 >= f1.max() - 1e-9)[-1])
-    following = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float(np.clip((scores[order[best]] + following) / 2, 1e-6, 1 - 1e-6))
+    # between the lower end of this range and the upper end of the next one that has texts
+    following = 1 - ranges[best + 1] if best + 1 < len(ranges) else -ranges[best]
+    return float(following - ranges[best]) / 2 / RANGES
+
+
+def count_scores(docs: DataFrame, labels: DataFrame, network: Network, few_labels: bool) -> DataFrame:
+    """``lang``, ``toxic``, ``range`` and ``count`` of the labelled texts; ``range`` is in parts of log odds."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+    texts = docs.join(F.broadcast(labels), "doc_id") if few_labels else docs
+    kept = [c for c in texts.columns if c != "text"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = np.floor(log_odds(shared.value, batch["text"]) * RANGES).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(ranges)], [*kept, "range"])
+
+    schema = StructType([*(texts.schema[c] for c in kept), StructField("range", LongType())])
+    placed = texts.mapInArrow(place, schema)
+    return (placed if few_labels else placed.join(labels, "doc_id")).groupBy("lang", "toxic", "range").count()
+
+
+def set_thresholds(network: Network, counted: list, clean_weight: float) -> Network:
+    """The network with 0.5 as the common threshold, and one for each language with enough texts.
+
+    ``counted`` has rows of ``count_scores``; clean texts are ``clean_weight`` times as common as there.
+    """
+    langs = np.array([r["lang"] for r in counted], object)
+    ranges, number, toxic = (np.array([r[c] for r in counted], np.int64) for c in ("range", "count", "toxic"))
+    hits, clean = number * toxic, number * (1 - toxic)
+    if not hits.any() or not clean.any():
+        return network
+    common = _best_threshold(ranges, clean * clean_weight, hits)
+    thresholds: dict[str | None, float] = {None: 0.5}
+    for lang in sorted({lang for lang in langs if lang is not None}):
+        mine = langs == lang
+        if min(hits[mine].sum(), clean[mine].sum()) >= MIN_FOR_LANGUAGE:
+            own = _best_threshold(ranges[mine], clean[mine] * clean_weight, hits[mine])
+            thresholds[lang] = float(_sigmoid(own - common))
+    return network._replace(offset=network.offset - common, thresholds=thresholds)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Network | None:
     """Fit a network to labelled documents, or None without texts of both classes.
 
     ``labels`` has doc_id and toxic (0 or 1). Up to ``max_examples`` documents of
-    either class are drawn by a hash of their id; a fifth of them sets the
-    thresholds instead of training the filters.
+    either class, and no more than ``TRAINING_SHARE`` of it, are drawn by a hash of
+    their id to train the network. All others set the thresholds.
     """
     labels = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
-    drawn = [labels.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-             for toxic in (0, 1)]
+    sizes = {toxic: min(max_examples, math.ceil(TRAINING_SHARE * count)) for toxic, count in counts.items()}
+    drawn = reduce(DataFrame.unionAll, [
+        labels.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+        for toxic, size in sizes.items()])
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    rows = docs.select("doc_id", lang.cast("string").alias("lang"), "text").join(
-        F.broadcast(drawn[0].unionAll(drawn[1])), "doc_id")
+    docs = docs.select("doc_id", lang.cast("string").alias("lang"), "text")
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,43 +246,24 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
                 ends = np.cumsum(sizes)
                 part = batch.slice(first, len(sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["lang"], part["toxic"],
+                    [part["doc_id"], part["toxic"],
                      *(pa.array([side[e - n:e].tobytes() for e, n in zip(ends, sizes, strict=True)], pa.binary())
-                       for side in (word, stem))], ["doc_id", "lang", "toxic", "words", "stems"])
+                       for side in (word, stem))], ["doc_id", "toxic", "words", "stems"])
 
     kinds = dict(rows.dtypes)
-    found = rows.mapInArrow(hashed, f"doc_id {kinds['doc_id']}, lang string, toxic {kinds['toxic']}, "
+    found = rows.mapInArrow(hashed, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, "
                                     "words binary, stems binary").collect()
     found.sort(key=lambda r: (r["doc_id"], r["words"]))
     examples = [(np.frombuffer(r["words"], np.uint16), np.frombuffer(r["stems"], np.uint16)) for r in found]
     toxic = np.array([r["toxic"] for r in found], np.float32)
     if len(set(toxic)) < 2:
         return None
-    random = np.random.default_rng(1)
-    held = random.random(len(found)) < 0.2
-    network = fit([e for e, h in zip(examples, held, strict=True) if not h], toxic[~held])
-    if len(set(toxic[held])) < 2:
-        return network
-    scores = np.array([_score(network, *e) for e, h in zip(examples, held, strict=True) if h])
-    # clean texts were drawn more sparsely than toxic ones
-    weight = (counts[0] / max(1, (toxic == 0).sum())) / (counts[1] / max(1, (toxic == 1).sum()))
-    common = _best_threshold(scores, toxic[held], weight)
-    shift = np.log(common / (1 - common))  # so that 0.5 is the common threshold
-    scores = _sigmoid(np.log(np.clip(scores, 1e-9, 1 - 1e-9) / np.clip(1 - scores, 1e-9, 1)) - shift)
-    thresholds: dict[str | None, float] = {None: 0.5}
-    langs = np.array([str(r["lang"]) for r, h in zip(found, held, strict=True) if h])
-    for lang in sorted(set(langs)):
-        mine = langs == lang
-        if min((toxic[held][mine] == c).sum() for c in (0, 1)) >= MIN_FOR_LANGUAGE:
-            thresholds[lang] = _best_threshold(scores[mine], toxic[held][mine], weight)
-    return network._replace(offset=network.offset - float(shift), thresholds=thresholds)
-
-
-def _score(network: Network, word: np.ndarray, stem: np.ndarray) -> float:
-    if not len(word):
-        return float(_sigmoid(np.float32(network.offset)))
-    answers = _answers((network.words[word] + network.stems[stem]) @ network.filters, np.zeros(len(word), np.int8))
-    return float(_sigmoid(np.maximum(answers.max(axis=0) + network.bias, 0) @ network.output + network.offset))
+    network = fit(examples, toxic)
+    others = labels.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
+    counted = count_scores(docs, others, network, sum(counts.values()) <= BROADCAST_LABELS).collect()
+    # a larger share of the rarer class trained the network
+    left = {toxic: max(1, counts[toxic] - sizes[toxic]) / counts[toxic] for toxic in counts}
+    return set_thresholds(network, counted, left[1] / left[0])
 
 
 def add_scores(docs: DataFrame, network: Network | None) -> DataFrame:

@@ -9,6 +9,7 @@ import textwrap
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +227,22 @@ def test_toxicity_learns_held_out_texts(spark, empty):
     assert all(0 <= r["toxicity"] <= 1 for r in scored)
     assert toxicity.train(table, labels.limit(0)) is None
     assert toxicity.add_scores(empty, None).count() == 0
+
+
+def test_toxicity_thresholds_cover_all_labelled_texts(spark):
+    # made-up texts; "grubble" stands for an insult, and one text in 40 is in the rare language
+    rows = [(i, " ".join(f"v{(i * 31 + k * 7) % 301}" for k in range(9)) + (" grubble" if i % 2 else ""),
+             "xx" if i // 2 % 40 == 0 else "en") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = table.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    network = toxicity.train(table, labels, max_examples=200)
+    assert set(network.thresholds) == {None, "en", "xx"}
+    counted = [sorted(map(tuple, toxicity.count_scores(table, labels, network, few).collect())) for few in (True, False)]
+    assert counted[0] == counted[1] and sum(r[3] for r in counted[0]) == 4000
+
+
+def test_toxicity_threshold_has_the_best_f1():
+    scores = {-200: (50, 1), -3: (9, 2), 10: (1, 8), 70: (0, 30)}  # clean and toxic texts by range
+    ranges, clean, toxic = (np.array(x) for x in (list(scores), *zip(*scores.values(), strict=True)))
+    assert -2 / toxicity.RANGES <= toxicity._best_threshold(ranges, clean, toxic) <= 10 / toxicity.RANGES
+    assert toxicity._best_threshold(ranges, clean * 1000, toxic) > 11 / toxicity.RANGES
