@@ -44,15 +44,41 @@ def mod_97(account: str) -> bool:
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
 
 
+#: Characters of an IBAN by country; a code that isn't here may have any length.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+#: An IBAN of each length, with or without a space after every fourth character.
+_IBANS = {n: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b")
+          for n in range(34, 14, -1)}
+
+
+def ibans(text: str) -> Iterator[re.Match]:
+    """Bank accounts whose length fits their country and whose check digits fit, whatever follows them."""
+    at = 0
+    while start := _IBAN_START.search(text, at):
+        at = start.end()
+        length = IBAN_LENGTHS.get(start[0][:2])
+        for pattern in [_IBANS[length]] if length else _IBANS.values():
+            found = pattern.match(text, start.start())
+            if found and mod_97(found[0]):
+                yield found
+                at = found.end()
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
 class Kind(NamedTuple):
-    """A kind of personal data: its pattern, what confirms a span, and its scores."""
+    """A kind of personal data: what finds spans, what confirms one, and its scores."""
 
     name: str
-    pattern: re.Pattern
+    find: Callable[[str], Iterator[re.Match]]
     confirmed: Callable[[str], bool]
     score: float
     context: re.Pattern | None = None
@@ -65,18 +91,18 @@ def _words(*words: str) -> re.Pattern:
 # `[0-9](?<![0-9].)` is the first digit of a run: a later start in the same run
 # can't succeed where the first failed, and would take quadratic time on long runs.
 KINDS = [
-    Kind("ip", re.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}", re.DOTALL),
+    Kind("ip", re.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}", re.DOTALL).finditer,
          lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")), 0.9),
-    Kind("card", re.compile(r"[0-9](?<![0-9].)(?:[ -]?[0-9])++", re.DOTALL),
+    Kind("card", re.compile(r"[0-9](?<![0-9].)(?:[ -]?[0-9])++", re.DOTALL).finditer,
          lambda s: 16 <= len(d := _digits(s)) <= 19 and luhn(d), 0.9),
-    Kind("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 8 <= len(_digits(s)) <= 15, 0.8),
+    Kind("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer, lambda s: 8 <= len(_digits(s)) <= 15, 0.8),
 ]
 EXTRA_KINDS = [
-    Kind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), mod_97, 0.7,
+    Kind("iban", ibans, lambda s: True, 0.7,
          _words("iban", "account", "konto", "compte", "cuenta")),
-    Kind("card", re.compile(r"\b[0-9](?:[ -]?[0-9]){12,14}\b"), lambda s: luhn(_digits(s)), 0.4,
+    Kind("card", re.compile(r"\b[0-9](?:[ -]?[0-9]){12,14}\b").finditer, lambda s: luhn(_digits(s)), 0.4,
          _words("card", "visa", "amex", "karte", "carte", "tarjeta")),
-    Kind("phone", re.compile(r"\b0[0-9](?:[ ./-]?[0-9]){6,12}\b|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b"),
+    Kind("phone", re.compile(r"\b0[0-9](?:[ ./-]?[0-9]){6,12}\b|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b").finditer,
          lambda s: True, 0.4, _words("phone", "tel", "telefon", "téléphone", "teléfono", "call", "mobile", "fax")),
 ]
 
@@ -108,10 +134,10 @@ def find_spans(text: str) -> list[Span]:
     """All personal data in one text, in code points, end exclusive."""
     spans = [Span("email", *at, 0.9, True) for at in emails(text)] if "@" in text else []
     for kind in KINDS:
-        spans += [Span(kind.name, *m.span(), kind.score, True) for m in kind.pattern.finditer(text)
+        spans += [Span(kind.name, *m.span(), kind.score, True) for m in kind.find(text)
                   if kind.confirmed(m[0])]
     for kind in EXTRA_KINDS:
-        for m in kind.pattern.finditer(text):
+        for m in kind.find(text):
             near = kind.context.search(text, max(0, m.start() - CONTEXT_CHARS), m.start())
             score = kind.score + (CONTEXT_BONUS if near else 0)
             if score >= MIN_SCORE and kind.confirmed(m[0]) and not any(
