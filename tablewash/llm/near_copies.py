@@ -11,7 +11,7 @@ fixed size: shingles fall into ``SLOTS`` slots by hash, and all shingles of all
 documents are counted by slot. Any order gives right results; a fuller slot only
 makes it a little less selective. Two steps keep the comparing small:
 
-1. The first quarter of a document's shingles must hold a number that its partner
+1. The first shingles of a document (a quarter at 80 percent) must hold a number that its partner
    shares. Documents that share fewer with all others are out.
 2. Of the remaining documents, the shingles in the prefix that several share are
    kept.
@@ -60,9 +60,9 @@ def prefix_size(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return size - (size * percent + 99) // 100 + 1
 
 
-def shared_in_prefix(size: np.ndarray) -> np.ndarray:
+def shared_in_prefix(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """How many shingles similar sets share, at least, if their prefixes are longer by as many less one."""
-    return 1 + size // 20
+    return 1 + size * percent // 1600
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ def rank_slots(described: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, ranks: np.ndarray, prefix_only: bool = False, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row: ``id``, set size ``n``, and its ``shingles``, rarest first; only the first ones if so asked."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -144,7 +144,7 @@ def shingle_sets(docs: DataFrame, ranks: np.ndarray, prefix_only: bool = False,
             for row, sizes, shingles in _sets(batch["text"], shared.value):
                 kept = sizes
                 if prefix_only:
-                    kept = np.where(sizes > 0, prefix_size(sizes) + shared_in_prefix(sizes) - 1, 0)
+                    kept = np.where(sizes > 0, prefix_size(sizes, percent) + shared_in_prefix(sizes, percent) - 1, 0)
                     place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     shingles = shingles[place < np.repeat(kept, sizes)]
                 yield pa.RecordBatch.from_arrays(
@@ -267,11 +267,12 @@ def _pick(docs: DataFrame, ids: DataFrame, how: str, key: str) -> DataFrame:
     return docs.join(ids, F.col(key).cast("long") == F.col("_id"), how)
 
 
-def possible_near_copies(docs: DataFrame, ranks: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
+def possible_near_copies(docs: DataFrame, ranks: np.ndarray, key: str = "doc_id", text: str = "text",
+                         percent: int = PERCENT) -> DataFrame:
     """``id`` of documents that share enough of their first shingles with others to have a partner."""
-    rows = shingle_sets(docs, ranks, True, key, text).select("id", "n", F.explode("shingles").alias("shingle"))
+    rows = shingle_sets(docs, ranks, True, key, text, percent).select("id", "n", F.explode("shingles").alias("shingle"))
     shared = rows.join(_shared(rows).select("shingle"), "shingle", "left_semi").groupBy("id", "n").count()
-    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") / 20)).select("id").distinct()
+    return shared.filter(F.col("count") >= 1 + F.floor(F.col("n") * percent / 1600)).select("id").distinct()
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -284,7 +285,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     copies = freeze(rows.filter("n > 0").groupBy(*digest).agg(F.min("id").alias("first")))
     surplus = freeze(rows.join(copies, digest).filter("id <> first").select("id"))
     single = _pick(docs, surplus, "left_anti", key)
-    near = freeze(possible_near_copies(single, ranks, key, text))
+    near = freeze(possible_near_copies(single, ranks, key, text, percent))
     sets = freeze(shingle_sets(_pick(single, near, "left_semi", key), ranks, False, key, text))
     groups = similar_groups(freeze(shared_prefixes(sets, percent)), sets, percent)
     known = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
