@@ -47,12 +47,6 @@ def aggregate_by_keys(df: DataFrame, keys: list[str | tuple[str, Column]],
     return out.select(*[n for n, _ in named], *measures.keys())
 
 
-def sum_by(df: DataFrame, key: str, value: str, name: str | None = None,
-           collation: str | None = None) -> DataFrame:
-    """Total of ``value`` per ``key``."""
-    return aggregate_by_keys(df, [key], {name or value: ("sum", value)}, collation)
-
-
 def max_by_group(df: DataFrame, key: str, value: ColumnLike, name: str,
                  collation: str | None = None) -> DataFrame:
     """Largest single value per key."""

@@ -11,41 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.expressions import ColumnLike, col
 from tablewash.functions.predicates import collated, holds
 from tablewash.operators.analysis import counted_spellings, min_counted
 
 
-def update_column(df: DataFrame, name: str, value: ColumnLike) -> DataFrame:
-    """Rewrite a column on every row, keeping its position."""
-    return df.withColumn(name, col(value))
-
-
-def update_where(df: DataFrame, name: str, value: ColumnLike, cond: Column) -> DataFrame:
-    """Rewrite a column where ``cond`` is true; NULL conditions change nothing."""
-    return df.withColumn(name, F.when(holds(cond), col(value)).otherwise(F.col(name)))
-
-
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where ``cond`` is true; rows where it is NULL stay."""
     return df.filter(~holds(cond))
 
 
-def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
-    """Append an all-NULL column of the given type."""
-    return df.withColumn(name, F.lit(None).cast(dtype))
-
-
-def change_column_type(df: DataFrame, name: str, dtype: str) -> DataFrame:
-    """Retype a column in its place (ANSI cast: bad values raise)."""
-    return df.withColumn(name, F.col(name).cast(dtype))
-
-
-def drop_column(df: DataFrame, name: str) -> DataFrame:
-    """Remove a column."""
-    return df.drop(name)
-
-
 def update_from_join(df: DataFrame, source: DataFrame, on: list[str], name: str,
                      value: str | None = None, cond: Column | None = None,
                      collation: str | None = None) -> DataFrame:

@@ -35,18 +35,6 @@ def _binary_order(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[Column] | None = None,
-                name: str = "row_num", collation: str | None = None) -> DataFrame:
-    """ROW_NUMBER 1..n within equal keys.
-
-    Without ``order`` the rows are ordered by the key columns themselves,
-    compared as binary, so the numbering is repeatable.
-    """
-    w = Window.partitionBy(*_set_key(df, keys, collation)).orderBy(
-        *(order if order is not None else _binary_order(keys)))
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def remove_duplicates(df: DataFrame, cols: list[str] | None = None, collation: str | None = None,
                       row_num: str | None = None) -> DataFrame:
     """Keep the first row of each set of copies.
@@ -68,6 +56,7 @@ def remove_duplicates(df: DataFrame, cols: list[str] | None = None, collation: s
     kept = exact.withColumn("_first", first).filter(F.equal_null(row, F.col("_first"))).select(*cols)
     return kept.withColumn(row_num, F.lit(1)) if row_num else kept
 
+
 def copy_variants(df: DataFrame, cols: list[str], collation: str | None = None,
                   set_keys: list[str] | None = None) -> DataFrame:
     """One row per distinct exact row, with its count and position in its set.

@@ -140,17 +140,24 @@ def location_search_totals(deaths: DataFrame, term: str = DEFAULT_TERM) -> DataF
 
 # ------------------------------------------------------ vaccination progress
 
-def vaccination_progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The six published columns: paired rows of a day with their running vaccination count.
+def vaccination_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Paired rows of a country's day, each with how often it occurs (``_times``) and the sum over these (``_vaccinated``).
 
-    A day delivered k times on both sides gives k * k pairs. They are counted,
-    summed by their counts, and expanded last.
+    A day delivered k times on both sides gives k * k pairs, which are counted instead.
     """
     d = countries(deaths).select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
     pairs = joins.counted_pairs(d, v, KEY)
-    vaccinated = as_integer("new_vaccinations", wide=True) * F.col("_times")
-    running = analysis.running_total_by(pairs, ["location"], "date", vaccinated, "rolling_people_vaccinated")
+    return pairs.withColumn("_vaccinated", as_integer("new_vaccinations", wide=True) * F.col("_times"))
+
+
+def vaccination_progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The six published columns: paired rows of a day with their running vaccination count.
+
+    Pairs are summed by their counts and expanded last.
+    """
+    running = analysis.running_total_by(vaccination_pairs(deaths, vaccinations), ["location"], "date",
+                                        F.col("_vaccinated"), "rolling_people_vaccinated")
     return repeat_rows(running, "_times").select(*PROGRESS_COLUMNS)
 
 

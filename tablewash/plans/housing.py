@@ -16,14 +16,15 @@ batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.expressions import as_date, if_null
 from tablewash.operators import cleaning, joins
-from tablewash.sources.tables import read_table
+from tablewash.operators.buckets import BUCKETS, bucket_of
 from tablewash.session import freeze
-from tablewash.sources.workspace import Workspace
+from tablewash.sources.tables import read_table
+from tablewash.sources.workspace import Change, Workspace
 
 TABLE = "housing"
 KEY = "unique_id"
@@ -74,51 +75,53 @@ def address_candidates(sales: DataFrame) -> DataFrame:
     return pairs.withColumn("filled_address", if_null("property_address", "donor_address"))
 
 
-def merge_sales(staged: DataFrame, cleaned: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert ``batch`` into the delivered and cleaned tables; return both.
+BUCKET = "bucket"
 
-    Only parcels touched by the batch (its own parcels, and those of the
-    sales it replaces) are refilled; every other cleaned row is kept as it
-    was. Sales with a NULL parcel are never filled, so they pass through.
-    """
-    incoming = with_sale_day(batch.select(*COLUMNS))
-    ids = incoming.select(KEY).distinct()
-    replaced = staged.join(ids, KEY, "left_semi")
-    # read by both new tables and three times by the fill: computed once
-    staged_next = freeze(staged.join(ids, KEY, "left_anti").unionByName(incoming))
-
-    touched = (incoming.select("parcel_id").unionByName(replaced.select("parcel_id"))
-               .filter(F.col("parcel_id").isNotNull()).distinct())
-    refilled = fill_addresses(staged_next.join(touched, "parcel_id", "left_semi"))
-    kept = cleaned.join(ids, KEY, "left_anti").join(touched, "parcel_id", "left_anti")
-    new_unparcelled = incoming.filter(F.col("parcel_id").isNull())
-    cleaned_next = kept.unionByName(refilled.select(*CLEAN_COLUMNS)).unionByName(
-        new_unparcelled.select(*CLEAN_COLUMNS))
-    return staged_next.select(*CLEAN_COLUMNS), cleaned_next.select(*CLEAN_COLUMNS)
+
+def parcel_bucket(buckets: int) -> Column:
+    """The bucket of a sale's parcel; sales without one are spread by their id."""
+    return bucket_of(F.coalesce("parcel_id", F.col(KEY).cast("string")), buckets)
 
 
 class SalesTables:
-    """The delivered and cleaned sales tables of one workspace."""
+    """The delivered and cleaned sales tables of one workspace, kept current by merges.
+
+    Addresses fill within one parcel, so both tables are split into buckets of
+    parcels. A merge upserts sales by id. It writes the buckets of the parcels it
+    delivers and of the sales it replaces, and keeps the files of all others. To find
+    replaced sales, it reads the ids and parcels of the delivered table, no more.
+
+    Choose ``buckets`` once, so that one bucket is quick to fill again.
+    """
 
     STAGED = "housing_sales"
     CLEANED = "housing_clean"
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, buckets: int = BUCKETS):
         self.ws = workspace
+        self.buckets = buckets
+
+    def _publish(self, sales: DataFrame, touched: list[int] | None) -> DataFrame:
+        """Fill ``sales``, which are all of the touched buckets (None: of the tables), and write them."""
+        staged = freeze(sales.select(*CLEAN_COLUMNS, parcel_bucket(self.buckets).alias(BUCKET)))
+        return self.ws.save_all({self.STAGED: Change(staged, BUCKET, touched),
+                                 self.CLEANED: Change(fill_addresses(staged), BUCKET, touched)})[self.CLEANED]
 
     def load(self, batch: DataFrame) -> DataFrame:
         """Replace both tables with a first load cleaned from scratch."""
-        staged = freeze(with_sale_day(batch.select(*COLUMNS)))
-        return self.ws.save_all({self.STAGED: staged,
-                                 self.CLEANED: fill_addresses(staged).select(*CLEAN_COLUMNS)})[self.CLEANED]
+        return self._publish(with_sale_day(batch.select(*COLUMNS)), None)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a later batch; the first batch is a load. Both tables are published together."""
         if not self.ws.exists(self.CLEANED):
             return self.load(batch)
-        staged_next, cleaned_next = merge_sales(self.ws.table(self.STAGED), self.ws.table(self.CLEANED),
-                                                batch)
-        return self.ws.save_all({self.STAGED: staged_next, self.CLEANED: cleaned_next})[self.CLEANED]
+        incoming = with_sale_day(batch.select(*COLUMNS))
+        ids = incoming.select(KEY).distinct()
+        replaced = self.ws.table(self.STAGED).select(KEY, "parcel_id").join(ids, KEY, "left_semi")
+        buckets = incoming.select(KEY, "parcel_id").unionByName(replaced).select(parcel_bucket(self.buckets).alias(BUCKET))
+        touched = [row[BUCKET] for row in buckets.distinct().collect()]
+        kept = self.ws.table(self.STAGED, touched).join(ids, KEY, "left_anti")
+        return self._publish(kept.select(*CLEAN_COLUMNS).unionByName(incoming.select(*CLEAN_COLUMNS)), touched)
 
 
 # ------------------------------------------------------------------- jobs

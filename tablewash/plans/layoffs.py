@@ -28,6 +28,8 @@ DataFrame steps they are built from.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -43,11 +45,12 @@ from tablewash.functions.expressions import (
 )
 from tablewash.functions.predicates import CASE_ACCENT_INSENSITIVE, is_missing
 from tablewash.operators import analysis, cleaning, filters, joins
+from tablewash.operators.buckets import BUCKETS, add_buckets
 from tablewash.operators.profiling import approx_distinct_profile
 from tablewash.operators.validation import quarantine
 from tablewash.session import freeze
-from tablewash.sources.tables import cast_by_position, files_digest, read_table
-from tablewash.sources.workspace import Workspace
+from tablewash.sources.tables import cast_by_position, create_table, create_table_like, files_digest, read_table
+from tablewash.sources.workspace import Change, Workspace
 
 TABLE = "layoffs"
 COLLATION = CASE_ACCENT_INSENSITIVE
@@ -121,9 +124,9 @@ def fill_and_prune(df: DataFrame) -> DataFrame:
     return cleaning.drop_all_null(filled, ["total_laid_off", "percentage_laid_off"])
 
 
-def clean_staged(staged: DataFrame) -> DataFrame:
-    """Steps 2 to 7 over deduplicated rows; the nine cleaned columns."""
-    return standardise(staged.select(*COLUMNS)).transform(fill_and_prune).select(*CLEAN_COLUMNS)
+def clean_staged(staged: DataFrame, *others: str) -> DataFrame:
+    """Steps 2 to 7 over deduplicated rows; the nine cleaned columns, and ``others`` as they are."""
+    return standardise(staged.select(*COLUMNS, *others)).transform(fill_and_prune).select(*CLEAN_COLUMNS, *others)
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -265,10 +268,10 @@ def totals_by_year(cleaned: DataFrame) -> DataFrame:
     return out.orderBy(F.col("year").desc_nulls_last())
 
 
-def monthly_totals(cleaned: DataFrame, total_name: str = "total_laid_off") -> DataFrame:
-    """Total per 'yyyy-MM' month of a known date (unsorted)."""
+def monthly_totals(cleaned: DataFrame, total_name: str = "total_laid_off", by: list[str] | None = None) -> DataFrame:
+    """Total per 'yyyy-MM' month of a known date, and per ``by`` column if there are some (unsorted)."""
     dated = cleaned.filter(F.col("date").isNotNull())
-    return analysis.sum_by_period(dated, month_key("date"), "month", "total_laid_off", total_name)
+    return dated.groupBy(*(by or []), month_key("date").alias("month")).agg(F.sum("total_laid_off").alias(total_name))
 
 
 def totals_by_month(cleaned: DataFrame) -> DataFrame:
@@ -301,71 +304,60 @@ def top_companies(cleaned: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
 
 # ------------------------------------------------------ incremental loads
 
-def _company_key(c) -> "F.Column":
-    return F.collate(trim_spaces(c), COLLATION)
-
+BUCKET = "bucket"
 
-def merge_layoffs(staged: DataFrame, cleaned: DataFrame, batch: DataFrame,
-                  monthly: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Merge raw ``batch`` rows into the staged and cleaned tables.
 
-    ``staged`` holds the raw rows that survived deduplication (with
-    ``row_num``), ``cleaned`` their cleaned form. Copies, fills and the
-    prune all stay within one company (ignoring case, accents and
-    surrounding spaces), so only the companies named in the batch are
-    deduplicated and cleaned again, from their staged rows plus the batch;
-    every other row is kept as it was. The result equals cleaning all rows
-    at once, and merging the same batch again changes nothing. With
-    ``monthly`` (monthly totals of the cleaned rows), the months of the
-    batch rows are summed again as well.
-    """
-    incoming = batch.select(*COLUMNS)
-    touched = incoming.select(trim_spaces("company").alias("_c")).distinct()
-
-    def in_touched(df: DataFrame, how: str) -> DataFrame:
-        # Plain equality sorts faster than a NULL-safe one; rows without a
-        # company are simply always re-cleaned, which never changes a result.
-        named = df.filter(F.col("company").isNotNull())
-        hit = named.join(touched, _company_key(named["company"]) == F.collate(touched["_c"], COLLATION), how)
-        return hit.unionByName(df.filter(F.col("company").isNull())) if how == "left_semi" else hit
-
-    # read by both new tables and three times by the fill: computed once
-    regrouped = freeze(keep_first_copies(in_touched(staged, "left_semi").select(*COLUMNS).unionByName(incoming)))
-    staged_next = in_touched(staged, "left_anti").unionByName(regrouped)
-    recleaned = clean_staged(regrouped)
-    cleaned_next = in_touched(cleaned, "left_anti").unionByName(recleaned)
-    out = {"layoffs_staging2": staged_next, "layoffs_clean": cleaned_next}
-    if monthly is not None:
-        months = (standardise(incoming).filter(F.col("date").isNotNull())
-                  .select(month_key("date").alias("month")).distinct())
-        resummed = monthly_totals(cleaned_next.join(
-            months, month_key(cleaned_next["date"]) == months["month"], "left_semi"))
-        out["layoffs_monthly"] = monthly.join(months, "month", "left_anti").unionByName(resummed)
-    return out
+def add_company_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the bucket of each row's company, equal for all spellings of one company."""
+    return add_buckets(rows, trim_spaces("company"), BUCKET, COLLATION, buckets)
 
 
 class LayoffsTables:
-    """Staged, cleaned (and optionally monthly) layoffs tables of one workspace."""
+    """Staged, cleaned (and optionally monthly) layoffs tables of one workspace, kept current by merges.
+
+    ``layoffs_staging2`` holds the raw rows that survived deduplication, and
+    ``layoffs_clean`` their cleaned form. Copies, fills and the prune all stay within
+    one company (ignoring case, accents and surrounding spaces), so both tables are
+    split into buckets of companies. A merge cleans and writes the buckets of the
+    companies it delivers, from their staged rows and the new ones, and keeps the
+    files of all others. The result equals cleaning all rows at once, and merging
+    the same batch again changes nothing.
+
+    Choose ``buckets`` once, so that one bucket is quick to clean again.
+    """
 
     STAGED = "layoffs_staging2"
     CLEANED = "layoffs_clean"
     MONTHLY = "layoffs_monthly"
+    #: Monthly totals of each bucket, from which MONTHLY is summed.
+    BY_BUCKET = "layoffs_monthly_by_bucket"
 
-    def __init__(self, workspace: Workspace, monthly: bool = False):
+    def __init__(self, workspace: Workspace, monthly: bool = False, buckets: int = BUCKETS):
         self.ws = workspace
         self.monthly = monthly
+        self.buckets = buckets
 
     def _names(self) -> list[str]:
-        return [self.STAGED, self.CLEANED] + ([self.MONTHLY] if self.monthly else [])
+        return [self.STAGED, self.CLEANED] + ([self.BY_BUCKET, self.MONTHLY] if self.monthly else [])
+
+    def _publish(self, rows: DataFrame, touched: list[int] | None) -> DataFrame:
+        """Clean ``rows``, which are all of the touched buckets (None: of the tables), and write them."""
+        staged = freeze(add_company_buckets(keep_first_copies(rows), self.buckets))
+        cleaned = clean_staged(staged, BUCKET)
+        tables = {self.STAGED: Change(staged, BUCKET, touched)}
+        if self.monthly:
+            cleaned = freeze(cleaned)
+            months = freeze(monthly_totals(cleaned, by=[BUCKET]))
+            kept = [] if touched is None else [b for b in range(self.buckets) if b not in touched]
+            others = [self.ws.table(self.BY_BUCKET, kept)] if kept else []
+            totals = reduce(DataFrame.unionAll, others, months.drop(BUCKET))
+            tables |= {self.BY_BUCKET: Change(months, BUCKET, touched),
+                       self.MONTHLY: totals.groupBy("month").agg(F.sum("total_laid_off").alias("total_laid_off"))}
+        return self.ws.save_all(tables | {self.CLEANED: Change(cleaned, BUCKET, touched)})[self.CLEANED]
 
     def load(self, raw: DataFrame) -> DataFrame:
         """Replace the tables with a first load cleaned from scratch."""
-        staged = freeze(keep_first_copies(raw.select(*COLUMNS)))
-        cleaned = freeze(clean_staged(staged))
-        tables = {self.STAGED: staged, self.CLEANED: cleaned}
-        if self.monthly:
-            tables[self.MONTHLY] = monthly_totals(cleaned)
-        return self.ws.save_all(tables)[self.CLEANED]
+        return self._publish(raw.select(*COLUMNS), None)
 
     def merge(self, raw: DataFrame) -> DataFrame:
         """Merge a later batch of raw rows; the first batch is a load.
@@ -378,9 +370,10 @@ class LayoffsTables:
             return self.load(raw)
         if there != self._names():
             raise ValueError(f"{self.ws.root} has {there}, but {self._names()} are to be kept current")
-        tables = merge_layoffs(self.ws.table(self.STAGED), self.ws.table(self.CLEANED), raw,
-                               self.ws.table(self.MONTHLY) if self.monthly else None)
-        return self.ws.save_all(tables)[self.CLEANED]
+        incoming = raw.select(*COLUMNS)
+        companies = add_company_buckets(incoming.select("company").distinct(), self.buckets)
+        touched = [row[BUCKET] for row in companies.select(BUCKET).distinct().collect()]
+        return self._publish(self.ws.table(self.STAGED, touched).select(*COLUMNS).unionByName(incoming), touched)
 
 
 # ------------------------------------------------------------------- jobs
@@ -391,13 +384,17 @@ def _workspace(spark: SparkSession) -> Workspace:
 
 def layoffs_stage_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table into ``layoffs_staging`` with the same schema."""
-    return _workspace(spark).save(read_raw(spark, data_dir), "layoffs_staging")
+    ws, raw = _workspace(spark), read_raw(spark, data_dir)
+    create_table_like(ws, "layoffs_staging", raw)
+    return ws.append(raw, "layoffs_staging")
 
 
 def layoffs_number_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a typed staging table with ``row_num`` and insert every numbered raw row."""
     numbered = number_raw_copies(read_raw(spark, data_dir))
-    return _workspace(spark).save(cast_by_position(numbered, NUMBERED_SCHEMA), "layoffs_numbered")
+    ws = _workspace(spark)
+    create_table(ws, "layoffs_numbered", NUMBERED_SCHEMA)
+    return ws.append(cast_by_position(numbered, NUMBERED_SCHEMA), "layoffs_numbered")
 
 
 def layoffs_find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,14 +422,14 @@ def layoffs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     once, so the fill step's three reads of it are plain scans.
     """
     ws = _workspace(spark)
-    source = files_digest(read_raw(spark, data_dir))
+    source = files_digest(spark, data_dir, TABLE)
     staged = _write_deduplicated(layoffs_stage_copy(spark, data_dir), ws)
     return ws.save(clean_staged(staged), "layoffs_clean", source=source)
 
 
 def cleaned_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table for the files now in ``data_dir``, built once and then reused."""
-    cleaned = _workspace(spark).made_from("layoffs_clean", files_digest(read_raw(spark, data_dir)))
+    cleaned = _workspace(spark).made_from("layoffs_clean", files_digest(spark, data_dir, TABLE))
     return layoffs_clean(spark, data_dir) if cleaned is None else cleaned
 
 

@@ -7,16 +7,13 @@ from tablewash.sources.tables import (
     create_temp_table,
     create_view,
     drop_table_if_exists,
-    insert_select,
-    named_subquery,
     read_table,
-    scan_table,
     table_path,
 )
 from tablewash.sources.workspace import Workspace
 
 __all__ = [
     "Workspace", "cast_by_position", "create_table", "create_table_like", "create_temp_table", "create_view",
-    "drop_table_if_exists", "insert_select", "named_subquery", "read_table",
-    "scan_table", "table_path",
+    "drop_table_if_exists", "read_table",
+    "table_path",
 ]

@@ -27,19 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
-def files_digest(table: DataFrame) -> str:
-    """A digest of a scanned table's files: their paths, sizes and modification times."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+def files_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of a table's files: their paths, sizes and modification times. No row is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+             .select("path", "length", "modificationTime"))
     row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns)),
                     F.sum(F.xxhash64(F.lit("files"), *files.columns).cast("decimal(38,0)"))).first()
     return "/".join(map(str, row))
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table or view by (optionally qualified) name."""
-    return spark.table(name)
-
-
 def drop_table_if_exists(spark: SparkSession, name: str) -> None:
     """Drop a table, view or temp view without failing when it is absent."""
     if "." not in name and spark.catalog.dropTempView(name):
@@ -77,12 +73,6 @@ def cast_by_position(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*out)
 
 
-def insert_select(df: DataFrame, name: str) -> None:
-    """Append ``df`` to table ``name`` by position, converting to its types."""
-    target = df.sparkSession.table(name).schema
-    cast_by_position(df, target).write.insertInto(name)
-
-
 def create_temp_table(df: DataFrame, name: str, schema: StructType | str) -> DataFrame:
     """Session-scoped typed snapshot (a temp table), behind a temp view.
 
@@ -124,8 +114,3 @@ def create_view(spark: SparkSession, name: str, query: str, replace: bool = True
     verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
     spark.sql(f"{verb} {name} AS {query}")
     return spark.table(name)
-
-
-def named_subquery(df: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """A CTE with an optional column list: rename the columns by position."""
-    return df.toDF(*names) if names else df

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tablewash.plans import covid, housing, layoffs
 from tablewash.sources.streams import new_run_folder, stream_files, stream_table
-from tablewash.sources.workspace import Workspace
 from tablewash.sources.tables import read_table
+from tablewash.sources.workspace import Workspace
+from tablewash.streaming.progress import SERIES, ProgressTables
 
 
 def _workspace(spark: SparkSession, run_folder: str, database: str) -> Workspace:
@@ -40,10 +41,12 @@ def _run(writer, run_folder: str, trigger: dict | None):
     return query
 
 
-def _merge_each_batch(merge):
+def _merge_each_batch(ws: Workspace, merge):
+    """Merge every micro-batch that has rows, and remove the versions this run has replaced."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             merge(batch)
+            ws.drop_old_versions()
     return handle
 
 
@@ -54,7 +57,7 @@ def clean_layoffs_stream(source: DataFrame, run_folder: str, trigger: dict | Non
     """Keep ``layoffs_clean`` (and optionally ``layoffs_monthly``) equal to a full clean."""
     ws = _workspace(source.sparkSession, run_folder, "tablewash_layoffs_stream")
     tables = layoffs.LayoffsTables(ws, monthly=monthly)
-    _run(source.writeStream.foreachBatch(_merge_each_batch(tables.merge)), run_folder, trigger)
+    _run(source.writeStream.foreachBatch(_merge_each_batch(ws, tables.merge)), run_folder, trigger)
     return ws
 
 
@@ -82,7 +85,7 @@ def clean_housing_stream(source: DataFrame, run_folder: str, trigger: dict | Non
     """Keep ``housing_clean`` equal to a batch clean of every sale seen so far."""
     ws = _workspace(source.sparkSession, run_folder, "tablewash_housing_stream")
     tables = housing.SalesTables(ws)
-    _run(source.writeStream.foreachBatch(_merge_each_batch(tables.merge)), run_folder, trigger)
+    _run(source.writeStream.foreachBatch(_merge_each_batch(ws, tables.merge)), run_folder, trigger)
     return ws
 
 
@@ -135,6 +138,7 @@ def global_by_date_stream(source: DataFrame, run_folder: str, trigger: dict | No
         ratio = F.when(F.col("total_cases") != 0, F.col("total_deaths") / F.col("total_cases")) * 100
         ws.save(batch.select("date", "total_cases", "total_deaths", ratio.alias("death_percentage")),
                 "covid_global_by_date")
+        ws.drop_old_versions()
 
     _run(sums.writeStream.outputMode("complete").foreachBatch(publish), run_folder, trigger)
     return ws
@@ -148,54 +152,15 @@ def covid_stream_global_by_date(spark: SparkSession, data_dir: str, run_folder:
     return global_by_date_stream(source, run_folder).table("covid_global_by_date").orderBy("date")
 
 
-class ProgressTables:
-    """Rows of both series seen so far, and the vaccination progress over them.
-
-    Each micro-batch's rows are written under their batch id, so a replayed
-    batch overwrites its own rows instead of adding them twice. Only the
-    locations present in the batch are recomputed: a late vaccination day
-    changes the running counts of its own location only.
-    """
-
-    PROGRESS = "covid_vaccination_progress"
-
-    def __init__(self, workspace: Workspace):
-        self.ws = workspace
-
-    def _rows_path(self, kind: str) -> str:
-        return self.ws.path(f"{kind}_rows")
-
-    def _rows(self, kind: str, columns: list[str]) -> DataFrame:
-        return self.ws.spark.read.parquet(self._rows_path(kind)).select(*columns)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        deaths = batch.filter(F.col("_series") == covid.DEATHS).select(*covid.DEATHS_COLUMNS)
-        vaccinations = batch.filter(F.col("_series") == covid.VACCINATIONS).select(
-            *covid.VACCINATIONS_COLUMNS)
-        for kind, rows in (("deaths", deaths), ("vaccinations", vaccinations)):
-            rows.write.mode("overwrite").parquet(f"{self._rows_path(kind)}/batch={batch_id}")
-        touched = batch.select("location").distinct()
-        all_deaths = self._rows("deaths", covid.DEATHS_COLUMNS).join(touched, "location", "left_semi")
-        all_vax = self._rows("vaccinations", covid.VACCINATIONS_COLUMNS).join(touched, "location", "left_semi")
-        recomputed = covid.vaccination_progress(all_deaths, all_vax)
-        if self.ws.exists(self.PROGRESS):
-            kept = self.ws.table(self.PROGRESS).join(touched, "location", "left_anti")
-            self.ws.save(kept.unionByName(recomputed), self.PROGRESS)
-        else:
-            self.ws.save(recomputed, self.PROGRESS)
-        batch.unpersist()
-
-
 def _tagged(df: DataFrame, series: str, all_columns: list[str]) -> DataFrame:
     types = dict(df.dtypes)
-    return df.select(F.lit(series).alias("_series"),
+    return df.select(F.lit(series).alias(SERIES),
                      *[F.col(c) if c in types else F.lit(None).cast("string").alias(c)
                        for c in all_columns])
 
 
 def vaccination_progress_stream(deaths: DataFrame, vaccinations: DataFrame, run_folder: str,
-                                trigger: dict | None = None) -> Workspace:
+                                trigger: dict | None = None) -> ProgressTables:
     """Keep the vaccination progress current while both series stream in."""
     spark = deaths.sparkSession
     ws = _workspace(spark, run_folder, "tablewash_covid_stream")
@@ -203,10 +168,15 @@ def vaccination_progress_stream(deaths: DataFrame, vaccinations: DataFrame, run_
     d_types, v_types = dict(deaths.dtypes), dict(vaccinations.dtypes)
     typed = {c: d_types.get(c) or v_types[c] for c in columns}
     both = _tagged(deaths, covid.DEATHS, columns).unionByName(_tagged(vaccinations, covid.VACCINATIONS, columns))
-    both = both.select("_series", *[F.col(c).cast(typed[c]).alias(c) for c in columns])
+    both = both.select(SERIES, *[F.col(c).cast(typed[c]).alias(c) for c in columns])
     tables = ProgressTables(ws)
-    _run(both.writeStream.foreachBatch(tables.merge), run_folder, trigger)
-    return ws
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tables.merge(batch, batch_id)
+        ws.drop_old_versions()
+
+    _run(both.writeStream.foreachBatch(merge), run_folder, trigger)
+    return tables
 
 
 def covid_stream_vaccination_progress(spark: SparkSession, data_dir: str, run_folder: str | None = None,
@@ -216,7 +186,7 @@ def covid_stream_vaccination_progress(spark: SparkSession, data_dir: str, run_fo
                           max_files_per_trigger)
     vax = stream_table(spark, data_dir, covid.VACCINATIONS,
                        covid.read_vaccinations(spark, data_dir).schema, max_files_per_trigger)
-    return vaccination_progress_stream(deaths, vax, run_folder).table(ProgressTables.PROGRESS)
+    return vaccination_progress_stream(deaths, vax, run_folder).progress()
 
 
 __all__ = [
