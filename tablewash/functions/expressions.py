@@ -22,6 +22,10 @@ MDY_FORMAT = "M/d/yyyy"
 # Integer text: an optional minus sign, then digits.
 INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
+# Number text: digits with an optional sign, fraction and exponent, and nothing
+# else. Casts alone would also read '12d', '0x1p0' and padded text as numbers.
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # Plain decimal text: digits with at most one dot, no sign or spaces, and
 # at least one digit.
 DECIMAL_TEXT_PATTERN = r"^(?=.*[0-9])[0-9]*\.?[0-9]*\z"
@@ -93,15 +97,22 @@ def if_null(c: ColumnLike, fallback: ColumnLike) -> Column:
     return F.coalesce(col(c), col(fallback))
 
 
+def _typed_text(c: ColumnLike, pattern: str, target: str, strict: bool) -> Column:
+    c = col(c)
+    if not strict:
+        return F.when(c.rlike(pattern), c.try_cast(target))
+    failed = F.raise_error(F.concat(F.lit("not a number: "), c)).cast(target)
+    return F.when(c.isNull(), None).when(c.rlike(pattern), c.cast(target)).otherwise(failed)
+
+
 def as_double(c: ColumnLike, strict: bool = True) -> Column:
-    """Convert to double; strict raises on text that is not a number."""
-    return col(c).cast("double") if strict else col(c).try_cast("double")
+    """Number text to double; strict raises on text that is not a number."""
+    return _typed_text(c, NUMBER_TEXT_PATTERN, "double", strict)
 
 
 def as_integer(c: ColumnLike, wide: bool = False, strict: bool = True) -> Column:
-    """Convert to int, or to bigint when ``wide``; strict raises on bad text."""
-    target = "bigint" if wide else "int"
-    return col(c).cast(target) if strict else col(c).try_cast(target)
+    """Integer text to int, or to bigint when ``wide``; strict raises on other text."""
+    return _typed_text(c, INTEGER_TEXT_PATTERN, "bigint" if wide else "int", strict)
 
 
 def safe_divide(num: ColumnLike, den: ColumnLike) -> Column:

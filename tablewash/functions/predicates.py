@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewash.functions.expressions import ColumnLike, col
+from tablewash.functions.expressions import ColumnLike, as_double, col
 
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
@@ -72,7 +72,7 @@ def contains_text(c: ColumnLike, term: str, ignore_case: bool = True) -> Column:
 
 def numeric_text_equals(c: ColumnLike, number: float) -> Column:
     """Text read as a number equals ``number``; non-numbers never match."""
-    return F.coalesce(col(c).try_cast("double") == F.lit(float(number)), F.lit(False))
+    return F.coalesce(as_double(c, strict=False) == F.lit(float(number)), F.lit(False))
 
 
 def holds(cond: Column) -> Column:

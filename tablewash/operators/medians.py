@@ -32,9 +32,11 @@ def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median
     n = F.sum("_times")
     wanted = counts.groupBy(*same_group).agg(F.array(F.floor((n + 1) / 2), F.floor(n / 2) + 1).alias("_places"))
     wanted = wanted.select(*same_group, F.posexplode("_places").alias("_side", "_place"), F.lit(None).cast("bigint").alias("_lead"))
+    last = 64
     for shift in [*range(64 - step_bits, 0, -step_bits), 0]:
         leads = counts.groupBy(*same_group, F.shiftright("_value", shift).alias("_next")).agg(F.sum("_times").alias("_times"))
-        within = F.col("w._lead").isNull() | (F.shiftright("l._next", step_bits) == F.col("w._lead"))
+        within = F.col("w._lead").isNull() | (F.shiftright("l._next", last - shift) == F.col("w._lead"))
+        last = shift
         met = leads.alias("l").join(wanted.alias("w"), [F.equal_null(f"l.{g}", f"w.{g}") for g in same_group] + [within])
         upto = F.sum("_times").over(Window.partitionBy(*[f"w.{g}" for g in same_group], "_side").orderBy("_next"))
         wanted = met.withColumn("_upto", upto).filter((F.col("_upto") >= F.col("_place")) & (F.col("_upto") - F.col("_times") < F.col("_place"))).select(

@@ -118,3 +118,30 @@ FROM (SELECT continent, location, max(CAST(total_deaths AS INTEGER)) AS peak
       FROM covid_deaths WHERE continent IS NOT NULL GROUP BY ALL)
 GROUP BY continent ORDER BY 2 DESC NULLS LAST
 """
+
+COVID_WEEKLY_INCIDENCE_SQL = """
+WITH days AS (
+  SELECT DISTINCT continent, location, date, population, new_cases FROM covid_deaths WHERE continent IS NOT NULL
+),
+summed AS (
+  SELECT continent, location, date, population, sum(new_cases) OVER (
+      PARTITION BY location ORDER BY date
+      RANGE BETWEEN INTERVAL '604799999999 microseconds' PRECEDING AND CURRENT ROW) AS cases_7_days
+  FROM days
+)
+SELECT *, cases_7_days / nullif(population, 0) * 100000 AS incidence FROM summed
+"""
+
+COVID_ROLLUP_CHECK_SQL = """
+WITH days AS (SELECT DISTINCT continent, location, date, CAST(total_deaths AS BIGINT) AS deaths FROM covid_deaths),
+summed AS (
+  SELECT continent, date, CAST(sum(deaths) AS BIGINT) AS countries_deaths
+  FROM days WHERE continent IS NOT NULL GROUP BY continent, date
+),
+own AS (
+  SELECT location AS continent, date, deaths AS rollup_deaths FROM days
+  WHERE continent IS NULL AND location IN (SELECT continent FROM days WHERE continent IS NOT NULL)
+)
+SELECT continent, date, countries_deaths, rollup_deaths, rollup_deaths - countries_deaths AS difference
+FROM summed FULL JOIN own USING (continent, date)
+"""

@@ -190,3 +190,33 @@ WHERE percentage_laid_off IS NOT NULL
   AND NOT (regexp_full_match(percentage_laid_off, '[0-9]*\\.?[0-9]*')
            AND regexp_matches(percentage_laid_off, '[0-9]'))
 """
+
+LAYOFFS_CLEANING_AUDIT_SQL = CLEANED_LAYOFFS_CTE + """,
+kept AS (SELECT * FROM numbered WHERE row_num = 1),
+filled AS (
+  SELECT b.industry AS before, d.donor FROM blanked b LEFT JOIN donors d ON lower(strip_accents(b.company)) = d.company_key
+)
+SELECT 'copies_removed' AS step, (SELECT count(*) FROM numbered WHERE row_num > 1) AS rows_touched
+UNION ALL SELECT 'companies_trimmed', (SELECT count(*) FROM kept WHERE company <> trim(company, ' '))
+UNION ALL SELECT 'industries_unified', (SELECT count(*) FROM kept
+  WHERE starts_with(lower(strip_accents(industry)), 'crypto') AND industry <> 'Crypto')
+UNION ALL SELECT 'countries_unified', (SELECT count(*) FROM kept
+  WHERE starts_with(lower(strip_accents(country)), 'united states') AND country <> 'United States')
+UNION ALL SELECT 'dates_unreadable', (SELECT count(*) FROM kept WHERE date IS NOT NULL)
+  - (SELECT count(*) FROM standard WHERE date IS NOT NULL)
+UNION ALL SELECT 'industries_blanked', (SELECT count(*) FROM standard WHERE industry = '')
+UNION ALL SELECT 'industries_filled', (SELECT count(*) FROM filled WHERE before IS NULL AND donor IS NOT NULL)
+UNION ALL SELECT 'rows_pruned', (SELECT count(*) FROM kept WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL)
+"""
+
+LAYOFFS_COMPANY_ROUNDS_SQL = CLEANED_LAYOFFS_CTE + """,
+labelled AS (SELECT *, min(company) OVER (PARTITION BY lower(strip_accents(company))) AS label FROM cleaned),
+rounds AS (
+  SELECT label AS company, date, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+  FROM labelled WHERE date IS NOT NULL GROUP BY label, date
+)
+SELECT company, date, CAST(row_number() OVER w AS INTEGER) AS round,
+       CAST(date - lag(date) OVER w AS INTEGER) AS days_since_previous, total_laid_off,
+       CAST(sum(total_laid_off) OVER w AS BIGINT) AS laid_off_so_far
+FROM rounds WINDOW w AS (PARTITION BY company ORDER BY date)
+"""

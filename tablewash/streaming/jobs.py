@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.functions.expressions import as_integer
 from tablewash.plans import covid, housing, layoffs
 from tablewash.sources.streams import new_run_folder, stream_files, stream_table
 from tablewash.sources.tables import read_table
@@ -132,7 +133,7 @@ def global_by_date_stream(source: DataFrame, run_folder: str, trigger: dict | No
     ws = _workspace(spark, run_folder, "tablewash_covid_stream")
     sums = (covid.countries(source).groupBy("date").agg(
         F.sum("new_cases").alias("total_cases"),
-        F.sum(F.col("new_deaths").cast("int")).alias("total_deaths")))
+        F.sum(as_integer("new_deaths")).alias("total_deaths")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ratio = F.when(F.col("total_cases") != 0, F.col("total_deaths") / F.col("total_cases")) * 100
