@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+BUCKETS = 32
 
 
 def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
