@@ -9,6 +9,8 @@ The broadcast holds at most ``BLOCK`` windows. A larger benchmark is searched
 in several blocks, whose hits are put together per document, so its size never
 matters to an executor's memory.
 
+A benchmark's windows are never all on the driver, only one block at a time.
+
 Null text has no words and is never hit. Texts without words match nothing.
 Repeated benchmark rows count once.
 """
@@ -16,12 +18,13 @@ Repeated benchmark rows count once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewash.llm.tokens import ALPHANUMERIC, Chunk, gram_hashes, word_chunks
 from tablewash.session import freeze
@@ -61,7 +64,7 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
 
 
 class _Windows:
-    """Some benchmark windows as a task needs them: by hash, and a quick test for absent hashes."""
+    """Some benchmark windows as a worker needs them: by hash, and a quick test for absent hashes."""
 
     def __init__(self, windows: list):
         self.known: dict = {}
@@ -69,11 +72,16 @@ class _Windows:
             self.known.setdefault((w["hash"], w["size"]), []).append((bytes(w["words"]), list(w["items"])))
         self.sizes = sorted({size for _, size in self.known})
 
-    def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list], list[set]]:
-        """Words, verified (start, end) word spans and items found, for each text of a column."""
+    @cached_property
+    def maybe(self) -> dict[int, np.ndarray]:
+        """Which first bits of a hash occur; made in each worker once, and not sent to it."""
         maybe = {size: np.zeros(1 << _BITS, bool) for size in self.sizes}
         for h, size in self.known:
             maybe[size][(h & 0xFFFFFFFFFFFFFFFF) >> (64 - _BITS)] = True
+        return maybe
+
+    def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list], list[set]]:
+        """Words, verified (start, end) word spans and items found, for each text of a column."""
         n_words = np.zeros(len(texts), np.int64)
         hits: list[list] = [[] for _ in range(len(texts))]
         items: list[set] = [set() for _ in range(len(texts))]
@@ -83,7 +91,7 @@ class _Windows:
             first = np.concatenate([[0], np.cumsum(counts)])
             for size in self.sizes:
                 grams = gram_hashes(hashes, size)
-                for at in np.flatnonzero(maybe[size][grams >> np.uint64(64 - _BITS)]):
+                for at in np.flatnonzero(self.maybe[size][grams >> np.uint64(64 - _BITS)]):
                     same = self.known.get((int(grams[at:at + 1].view(np.int64)[0]), size))
                     text = int(chunk.text[at])
                     if same and at + size <= first[text + 1]:
@@ -112,12 +120,11 @@ def _report(rows: DataFrame, key: str, kind: str, windows: list) -> DataFrame:
                                  "items array<string>")
 
 
-def _blocks(items: DataFrame, block: int) -> Iterator[list]:
-    """The benchmark's distinct windows, at most about ``block`` at a time."""
+def _blocks(items: DataFrame, block: int) -> tuple[int, Iterator[list]]:
+    """In how many blocks the benchmark's distinct windows come, and these, at most about ``block`` windows each."""
     windows = freeze(benchmark_windows(items))
     parts = max(1, -(-windows.count() // block))
-    for i in range(parts):
-        yield windows.filter(F.pmod(F.xxhash64("words"), F.lit(parts)) == i).collect()
+    return parts, (windows.filter(F.pmod(F.xxhash64("words"), F.lit(parts)) == i).collect() for i in range(parts))
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -141,11 +148,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     """
     rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    blocks = list(_blocks(items, block))
-    if len(blocks) == 1:
-        return _report(rows, key, kind, blocks[0]).drop("row")
+    parts, blocks = _blocks(items, block)
+    if parts == 1:
+        return _report(rows, key, kind, next(blocks)).drop("row")
     rows = freeze(rows)  # row numbers must stay the same over all blocks
-    found = reduce(DataFrame.unionAll, [_report(rows, key, kind, windows) for windows in blocks])
+    found = reduce(DataFrame.unionAll, [freeze(_report(rows, key, kind, windows)) for windows in blocks])
     merged = F.udf(lambda lists: _merged([(s["start"], s["end"]) for spans in lists for s in spans]),
                    "array<struct<start: long, end: long>>")
     return found.groupBy("row").agg(
@@ -155,7 +162,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", block: int = BLOCK) -> DataFrame:
     """``docs`` without the rows whose ``text`` repeats a benchmark window."""
-    for windows in _blocks(items, block):
+    for windows in _blocks(items, block)[1]:
         shared = docs.sparkSession.sparkContext.broadcast(_Windows(windows))
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -166,6 +173,59 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", b
     return docs
 
 
+def _cut(texts: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.Array:
+    """The texts without their (start, end) spans of words; null stays null."""
+    out: list[str | None] = [None] * len(texts)
+    for chunk in word_chunks(texts, ALPHANUMERIC, lower=True):
+        first = np.concatenate([[0], np.cumsum(chunk.words_per_text())])
+        for i in range(len(first) - 1):
+            row = chunk.first + i
+            if not texts[row].is_valid:
+                continue
+            text, kept, done = texts[row].as_py().encode(), [], 0
+            for start, end in spans[row]:
+                kept.append(text[done:chunk.start[first[i] + start] - chunk.offsets[i]])
+                done = chunk.end[first[i] + end - 1] - chunk.offsets[i]
+            out[row] = b"".join([*kept, text[done:]]).decode()
+    return pa.array(out, texts.type)
+
+
+def cut_passages(docs: DataFrame, items: DataFrame, text: str = "text", block: int = BLOCK) -> DataFrame:
+    """``docs`` with every word that a benchmark window covers cut out of ``text``.
+
+    A passage goes from its first word to its last, with what stands between them;
+    all else stays as it is. Words on both sides of a cut become neighbours. If they
+    happen to form a window themselves, another call finds it.
+    """
+    parts, blocks = _blocks(items, block)
+    if parts == 1:
+        shared = docs.sparkSession.sparkContext.broadcast(_Windows(next(blocks)))
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                spans = [[(s["start"], s["end"]) for s in _merged(h)] for h in shared.value.scan(batch[text])[1]]
+                yield batch.set_column(batch.schema.get_field_index(text), text, _cut(batch[text], spans))
+
+        return docs.mapInArrow(clean, docs.schema)
+
+    # all blocks are searched in the whole texts before anything is cut
+    rows = freeze(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                              F.col(text).alias("text")))
+    plain = rows.select(F.lit(0).alias("key"), "row", "text")
+    found = reduce(DataFrame.unionAll, [freeze(_report(plain, "key", "int", w).filter("size(spans) > 0")) for w in blocks])
+    hit = found.groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[(s["start"], s["end"]) for s in _merged([(s["start"], s["end"]) for s in found or []])]
+                     for found in batch["spans"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc"], _cut(batch["text"], spans)], ["doc", "text"])
+
+    done = rows.join(hit, "row", "left").select("doc", "text", "spans").mapInArrow(
+        cut, StructType([rows.schema["doc"], rows.schema["text"]]))
+    return done.select(*[F.col("text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
+
+
 def contamination_digest(found: DataFrame, key: str = "doc_id") -> DataFrame:
     """Counts and one digest per document instead of its spans and items."""
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
