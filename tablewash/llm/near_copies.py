@@ -16,8 +16,14 @@ makes it a little less selective. Two steps keep the comparing small:
 2. Of the remaining documents, the shingles in the prefix that several share are
    kept.
 
+Then the order is made exact where it matters. Shingles that stand in the prefixes
+of many remaining documents, such as a passage that hundreds of them quote, are moved
+to the end of the order, and prefixes are cut again.
+
 What is left is joined on prefix shingles, with filters on length, position and
-suffix, and each pair's whole sets are compared once. Exact copies are one
+suffix, and each pair's whole sets are compared once. Many near copies of one text
+may be just too different to link with each other. So that their pairs don't leave
+the join, a short bitmap of each set's shingles bounds the difference right there. Exact copies are one
 document from the start. To avoid all pairs in a large group of near copies,
 documents are first compared with one hub per shingle and merged; afterwards
 only pairs that share a shingle and are still in different groups remain, and
@@ -47,8 +53,18 @@ PERCENT = 80
 #: Slots by which shingles are counted; the last bits of a shingle's hash are its slot.
 SLOTS = 1 << 16
 SLOT_BITS = np.uint64(16)
+#: A shingle in the prefixes of more documents is common, and comes last in the order.
+COMMON_IN = 6
+#: The most common shingles that a task is told, 8 bytes each; any others keep their place, which is right too.
+COMMON = 1_000_000
+#: How often prefixes are cut again. Each time, fewer common shingles are left in them.
+COMMON_ROUNDS = 4
+_LAST = np.uint64(1 << 63)
 #: Parts into which the suffix filter divides sets, a power of two.
 PARTS = 128
+#: Bits of the bitmap by which pairs are told apart within the join.
+BITS = 512
+_WORDS = [f"bits{i}" for i in range(BITS // 64)]
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 #: Rounds in which documents are compared with hubs before all remaining pairs are.
@@ -72,7 +88,7 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 def _sets(texts: pa.Array, ranks: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, set sizes, all sets' shingles in ascending order) of some texts at a time.
 
-    With ``ranks``, the rank of a shingle's slot takes the place of its first bits.
+    With ``ranks``, the rank of a shingle's slot takes the place of its first bits, after a zero.
     """
     for chunk in word_chunks(texts):
         words, counts = chunk.hashes(), chunk.words_per_text()
@@ -86,7 +102,7 @@ def _sets(texts: pa.Array, ranks: np.ndarray | None = None) -> Iterator[tuple[in
             whole = [gram_hashes(words[first[i]:first[i + 1]], int(counts[i]))[0] + np.uint64(counts[i]) for i in short]
             grams, text = np.concatenate([grams, np.array(whole, np.uint64)]), np.concatenate([text, short])
         if ranks is not None:
-            grams = (ranks[_slots(grams)] << (np.uint64(64) - SLOT_BITS)) | (grams >> SLOT_BITS)
+            grams = (ranks[_slots(grams)] << (np.uint64(64) - SLOT_BITS) | (grams >> SLOT_BITS)) >> np.uint64(1)
         order = np.lexsort((grams, text))
         grams, text = grams[order], text[order]
         new = np.ones(len(grams), bool)
@@ -167,6 +183,38 @@ def shared_prefixes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     return rows.join(_shared(rows).select("shingle"), "shingle", "left_semi")
 
 
+def common_last(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``sets`` with the shingles that many prefixes hold at the end of the order."""
+    common = np.zeros(0, np.uint64)
+    size = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    for _ in range(COMMON_ROUNDS):
+        prefixes = _move_last(sets, common).select(F.explode(F.slice("shingles", 1, size.cast("int"))).alias("shingle"))
+        # those that were moved before are negative numbers
+        counts = prefixes.filter("shingle >= 0").groupBy("shingle").count().filter(F.col("count") > COMMON_IN)
+        found = counts.orderBy(F.desc("count"), "shingle").limit(COMMON - len(common)).select("shingle").toArrow()["shingle"]
+        if not len(found):
+            break
+        common = np.sort(np.concatenate([common, found.to_numpy().view(np.uint64)]))
+    return freeze(_move_last(sets, common))
+
+
+def _move_last(sets: DataFrame, common: np.ndarray) -> DataFrame:
+    if not len(common):
+        return sets
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["shingles"].offsets.to_numpy()
+            shingles = batch["shingles"].values.to_numpy(zero_copy_only=False)[at[0]:at[-1]].view(np.uint64)
+            where = np.minimum(np.searchsorted(shared.value, shingles), len(shared.value) - 1)
+            shingles = np.where(shared.value[where] == shingles, shingles | _LAST, shingles)
+            order = np.lexsort((shingles, np.repeat(np.arange(batch.num_rows), np.diff(at))))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["n"], _lists(shingles[order], np.diff(at))], ["id", "n", "shingles"])
+
+    return sets.mapInArrow(move, "id long, n long, shingles array<long>")
+
+
 def _may_link(percent: int) -> Column:
     """Length and position filters for a pair of prefix rows ``a`` and ``b``."""
     small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
@@ -175,6 +223,30 @@ def _may_link(percent: int) -> Column:
     return (100 * small >= percent * large) & ((100 + percent) * most >= percent * (F.col("a.n") + F.col("b.n")))
 
 
+def bitmap_sets(sets: DataFrame) -> DataFrame:
+    """``id`` and ``bits``: which of ``BITS`` parts by hash hold an odd number of a set's shingles.
+
+    A shingle that only one of two sets holds changes one bit, so bitmaps differ in no more bits than sets do in shingles.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["shingles"].offsets.to_numpy()
+            shingles = batch["shingles"].values.to_numpy(zero_copy_only=False)[at[0]:at[-1]]
+            part = np.repeat(np.arange(batch.num_rows), np.diff(at)) * BITS + (shingles & (BITS - 1))
+            odd = np.bincount(part, minlength=batch.num_rows * BITS).astype(np.uint8) & 1
+            words = np.packbits(odd).view(np.int64).reshape(-1, BITS // 64)
+            yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, words.T.copy())], ["id", *_WORDS])
+
+    return sets.select("id", "shingles").mapInArrow(mark, "id long, " + ", ".join(f"{w} long" for w in _WORDS))
+
+
+def _differ_little(percent: int) -> Column:
+    """Whether the bitmaps of ``a`` and ``b`` leave room for a link."""
+    differing = sum((F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in _WORDS), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+
+
 def outline_sets(sets: DataFrame) -> DataFrame:
     """``id`` and ``outline``: how many of a set's shingles fall into each of ``PARTS`` parts by hash."""
 
@@ -235,27 +307,28 @@ def similar_groups(prefixes: DataFrame, sets: DataFrame, percent: int = PERCENT)
 
     ``group`` is the group's smallest id.
     """
-    groups = prefixes.select("id").distinct().withColumn("group", F.col("id"))
+    # edits leave shingles of their own in a prefix, so the text that others were copied from shares the most
+    groups = freeze(prefixes.groupBy("id").agg((F.count(F.lit(1)) / (F.first("n") + 5)).alias("shares")).withColumn("group", F.col("id")))
     outlines = freeze(outline_sets(sets))
     links = None
     for number in range(HUB_ROUNDS + 1):
         rows = freeze(prefixes.join(groups, "id"))
         # only shingles that still connect different groups can add a link
         open_ = rows.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"),
-                                            F.min_by(F.struct("id", "n", "place", "group"),
-                                                     F.xxhash64("group", F.lit(number))).alias("hub")).filter("least < most")
+                                            F.max_by(F.struct("id", "n", "place", "group"), F.struct(
+                                                F.col("shares") if number % 2 == 0 else F.xxhash64("group", F.lit(number)),
+                                                "id")).alias("hub")).filter("least < most")
         if number < HUB_ROUNDS:
             met = rows.alias("a").join(open_.select("shingle", "hub.*").alias("b"), "shingle")
         else:
-            left = rows.join(open_.select("shingle"), "shingle", "left_semi")
-            met = left.alias("a").join(left.alias("b"), "shingle").filter("a.group < b.group")
+            left = freeze(rows.join(open_.select("shingle"), "shingle", "left_semi").join(bitmap_sets(sets), "id"))
+            met = left.alias("a").join(left.alias("b"), "shingle").filter("a.group < b.group").filter(_differ_little(percent))
         pairs = met.filter(F.col("a.group") != F.col("b.group")).filter(_may_link(percent)).select(
             F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
         found = freeze(verify(freeze(filter_suffixes(pairs, outlines, percent)), sets, percent))
         links = found if links is None else links.unionAll(found)
         if found.take(1):
-            groups = freeze(groups.select("id").join(connect(links), "id", "left").select(
-                "id", F.coalesce("group", "id").alias("group")))
+            groups = freeze(groups.drop("group").join(connect(links), "id", "left").withColumn("group", F.coalesce("group", "id")))
     return groups
 
 
@@ -286,7 +359,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     surplus = freeze(rows.join(copies, digest).filter("id <> first").select("id"))
     single = _pick(docs, surplus, "left_anti", key)
     near = freeze(possible_near_copies(single, ranks, key, text, percent))
-    sets = freeze(shingle_sets(_pick(single, near, "left_semi", key), ranks, False, key, text))
+    sets = common_last(freeze(shingle_sets(_pick(single, near, "left_semi", key), ranks, False, key, text)), percent)
     groups = similar_groups(freeze(shared_prefixes(sets, percent)), sets, percent)
     known = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         *digest, F.coalesce("group", "first").alias("group"))
