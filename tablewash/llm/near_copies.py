@@ -30,8 +30,10 @@ only pairs that share a shingle and are still in different groups remain, and
 all of those are compared. So no link between groups is lost.
 
 Null, empty and wordless texts have empty sets and link with nothing; a text of
-fewer words than a shingle is one shingle. Documents need distinct keys; rows
-that repeat a key count as one document per distinct text.
+fewer words than a shingle is one shingle. Rows that repeat a key and its text are
+one document. Give rows that share a key but not the text keys of their own first,
+such as row numbers: otherwise, if one of them copies another document, the others
+link with nothing.
 """
 
 from __future__ import annotations
