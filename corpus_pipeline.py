@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.decontaminate import remove_contaminated
@@ -21,16 +21,27 @@ from tablewash.session import checkpoint_dir, freeze
 from tablewash.sources.tables import read_table
 
 
+def _apart(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` that a stage works on, with each whole document beside them in ``doc``.
+
+    So documents may have any other columns, also such as a stage adds on its way.
+    """
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a network trained on the labelled ones doesn't reject."""
-    labels = read_table(spark, sf_dir, "labels")
-    return add_scores(docs, train(docs, labels)).filter("NOT toxic_text").select(*docs.columns)
+    network = train(docs.select("doc_id", "text", "lang"), read_table(spark, sf_dir, "labels"))
+    return add_scores(_apart(docs, "text", "lang"), network).filter("NOT toxic_text").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = group_near_copies(docs).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near copies; rows count one by one, also if they repeat an id."""
+    # a scan deals out its rows alike each time, so the numbers stay the same
+    rows = _apart(docs, F.monotonically_increasing_id().alias("row"))
+    groups = group_near_copies(rows.select("row", F.col("doc.text").alias("text")), key="row")
+    copies = groups.filter("component_id <> row").select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,15 +52,18 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each piece of personal data replaced by its kind."""
     masked = redact_documents(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, numbered in ``copy``."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    sources = mix(freeze(sized.select("doc_id", "source", "size")))
-    taken = add_copies(sized, sources).filter("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """Documents as often as the mix takes them, numbered in ``copy`` (``_copy`` if they have such a column)."""
+    rows = _apart(docs, "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sources = mix(freeze(rows.drop("doc")))
+    name = "_copy" if "copy" in docs.columns else "copy"
+    return add_copies(rows, sources).filter("copies > 0").select(
+        "doc.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(name))
 
 
 STAGES = [
