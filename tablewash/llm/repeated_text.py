@@ -14,6 +14,11 @@ a suffix array over them gives each window's previous factor. Only matches of
 text order: the previous smaller position is then the neighbour before, and the
 next smaller position can't match any further.
 
+A short passage inside very many texts gives its landmarks a different stretch in
+each of them. Such a landmark is split into parts by document. Each part is searched
+alone, and the windows that are new to their part then meet under a hash of the
+whole window, one row for each part at most. So no task holds all copies.
+
 Whole copies of a document are found by digest first and never sorted. Null text
 is empty. Texts shorter than ``LENGTH`` bytes lose nothing. Rows that repeat an id
 and its text are one document, which doesn't repeat itself.
@@ -22,13 +27,15 @@ and its text are one document, which doesn't repeat itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.tokens import byte_chunks, span_hashes
+from tablewash.llm.tokens import byte_chunks, mix, span_hashes
 from tablewash.session import freeze
 from tablewash.sources.tables import read_table
 
@@ -36,8 +43,14 @@ LENGTH = 100
 GRAM = 24
 #: Bytes of distinct stretches that are sorted at once, unless one landmark has more.
 SORT_BYTES = 1 << 21
+#: Landmarks with more stretches than this are split into parts of about this many.
+PART = 1 << 12
+#: At most so many landmarks are split, as the list of them is broadcast; on larger inputs parts grow instead.
+MOST_SPLIT = 1_000_000
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
+#: What a search finds: repeated spans, or windows (with landmark and hash) that are new to their part.
+FOUND = ["id", "start", "end", "landmark", "window"]
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,9 +93,11 @@ def find_landmarks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "landmark long, id long")
 
 
-def _repeated_windows(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """(id, first byte, byte after) of windows that an earlier stretch, or the same one earlier, holds."""
-    stretches.sort()
+def _search(stretches: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some stretches: their bytes, where each starts, its stretch, and whether an earlier one equals it.
+
+    The stretches come in text order.
+    """
     sizes = np.array([len(s[2]) for s in stretches])
     data = np.frombuffer(b"".join(s[2] for s in stretches) + bytes(LENGTH), np.uint8)
     # suffix order by doubling: first 8 bytes, then pairs of what is known
@@ -103,23 +118,94 @@ def _repeated_windows(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple
     ranks = rank[suffixes][order]
     repeated = np.zeros(len(suffixes), bool)
     repeated[order[1:]] = ranks[1:] == ranks[:-1]
-    owner = np.repeat(np.arange(len(stretches)), windows)
+    return data, suffixes, np.repeat(np.arange(len(stretches)), windows), repeated
+
+
+def _places(stretches: list[tuple[int, int, bytes]], suffixes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, byte in it) of windows."""
+    doc, at = (np.array([s[k] for s in stretches]) for k in (0, 1))
+    sizes = np.array([len(s[2]) for s in stretches])
+    return doc[owner], (at - (np.cumsum(sizes) - sizes))[owner] + suffixes
+
+
+def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    nothing = pa.nulls(len(doc), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
+                                       nothing, nothing], FOUND)
+
+
+def _repeated_windows(stretches: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    """Spans of windows that an earlier stretch, or the same one earlier, holds."""
+    stretches.sort()
+    _, suffixes, owner, repeated = _search(stretches)
     edge = np.diff(repeated.astype(np.int8), prepend=0) == 1
     edge[1:] |= repeated[1:] & (owner[1:] != owner[:-1])
     begin = np.flatnonzero(edge)
-    for i, n in zip(begin, np.add.reduceat(repeated.astype(np.int64), begin) if len(begin) else [], strict=True):
-        doc, at, _ = stretches[owner[i]]
-        start = at + int(suffixes[i] - first[owner[i]])
-        yield doc, start, start + int(n) - 1 + LENGTH
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
+    count = np.add.reduceat(repeated.astype(np.int64), begin) if len(begin) else begin
+    doc, start = _places(stretches, suffixes[begin], owner[begin])
+    return _spans(doc, start, start + count - 1 + LENGTH)
+
+
+def _new_windows(stretches: list[tuple[int, int, bytes]], landmark: int) -> pa.RecordBatch:
+    """Windows of a part that no earlier one in the part equals, each with a hash of its bytes."""
+    data, suffixes, owner, repeated = _search(stretches)
+    suffixes, owner = suffixes[~repeated], owner[~repeated]
+    doc, start = _places(stretches, suffixes, owner)
+    window = span_hashes(data, suffixes, suffixes + LENGTH).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + LENGTH),
+                                       pa.array(np.full(len(doc), landmark)), pa.array(window)], FOUND)
+
+
+def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search stretches that come sorted by landmark, part and place, one group at a time."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    some: list[tuple[int, int, bytes]] = []
+    copies: list[tuple[int, int, int]] = []
+    size = 0
+    for (landmark, part), group in groupby(rows, itemgetter(0, 1)):
+        first: dict[bytes, tuple[int, int]] = {}
+        for _, _, doc, at, text in group:
+            # of equal stretches only the first is searched; the others are repeated from end to end
+            if first.setdefault(text, (doc, at)) != (doc, at):
+                copies.append((doc, at, at + len(text)))
+        stretches = [(*at, text) for text, at in first.items()]
+        if part:
+            yield _new_windows(stretches, landmark)
+        if len(first) > 1 or len(stretches[0][2]) > LENGTH:
+            some += stretches
+            size += sum(map(len, first))
+        if size > SORT_BYTES:
+            yield _repeated_windows(some)
+            some, size = [], 0
+        if len(copies) > PART:
+            yield _spans(*zip(*copies, strict=True))
+            copies = []
+    if some:
+        yield _repeated_windows(some)
+    if copies:
+        yield _spans(*zip(*copies, strict=True))
+
+
+def repeated_spans(docs: DataFrame, part: int = PART) -> DataFrame:
     """``id``, ``start`` and ``end`` of bytes that repeat earlier ones; spans may touch and overlap."""
     marks = find_landmarks(docs)
-    common = marks.groupBy("landmark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("landmark")
+    common = freeze(marks.groupBy("landmark").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    part = max(part, (common.agg(F.sum("n")).first()[0] or 0) // MOST_SPLIT)
+    split = common.filter(F.col("n") > part).orderBy("landmark").toArrow()
+    crowded = split["landmark"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((crowded, -(-split["n"].to_numpy() // part)))
     wanted = freeze(marks.join(common, "landmark", "left_semi").groupBy("id").agg(
         F.collect_set("landmark").alias("landmarks")))
 
+    def parts_of(landmark: np.ndarray, doc: int) -> np.ndarray:
+        """0 for landmarks that stay whole, else the part that takes this document."""
+        crowded, parts = shared.value
+        if not len(crowded):
+            return np.zeros(len(landmark), np.int64)
+        place = np.minimum(np.searchsorted(crowded, landmark), len(crowded) - 1)
+        turn = int(mix(np.array([doc]).view(np.uint64))[0] >> np.uint64(1))
+        return np.where(crowded[place] == landmark, 1 + turn % parts[place], 0)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -128,46 +214,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 common = np.isin(landmark, batch["landmarks"][i].values.to_numpy())
                 at, ends, landmark = at[common], (at + windows - 1 + LENGTH)[common], landmark[common]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(landmark), pa.array(np.full(len(at), doc)), pa.array(at),
+                    [pa.array(landmark), pa.array(parts_of(landmark, doc)), pa.array(np.full(len(at), doc)), pa.array(at),
                      pa.array([text[a:b] for a, b in zip(at, ends, strict=True)], pa.binary())],
-                    ["landmark", "id", "at", "bytes"])
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[int, dict[bytes, tuple[int, int]]] = {}
-        found: list[tuple[int, int, int]] = []
-
-        def spans() -> pa.RecordBatch:
-            columns = list(zip(*found, strict=True)) or [(), (), ()]
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "start", "end"])
-
-        for batch in batches:
-            for landmark, doc, at, text in zip(*(batch[c].to_pylist() for c in ("landmark", "id", "at", "bytes")), strict=True):
-                # of equal stretches only the first is kept; the others are repeated from end to end
-                group = groups.setdefault(landmark, {})
-                here, kept = (doc, at), group.get(text)
-                if kept is None or here < kept:
-                    group[text], here = here, kept
-                if here is not None and here != group[text]:
-                    found.append((*here, here[1] + len(text)))
-            yield spans()
-        some: list[tuple[int, int, bytes]] = []
-        size = 0
-        for group in groups.values():
-            if len(group) > 1 or any(len(text) > LENGTH for text in group):
-                some += [(*at, text) for text, at in group.items()]
-                size += sum(map(len, group))
-            if size > SORT_BYTES:
-                found.extend(_repeated_windows(some))
-                some, size = [], 0
-                yield spans()
-        if some:
-            found.extend(_repeated_windows(some))
-        yield spans()
+                    ["landmark", "part", "id", "at", "bytes"])
 
     texts = _pick(docs, wanted, "left_semi").join(wanted, "id")
-    gathered = texts.mapInArrow(cut, "landmark long, id long, at long, bytes binary").repartition("landmark")
-    return gathered.mapInArrow(sort, "id long, start long, end long")
+    gathered = texts.mapInArrow(cut, "landmark long, part long, id long, at long, bytes binary").repartition(
+        "landmark", "part").sortWithinPartitions("landmark", "part", "id", "at")
+    found = gathered.mapInArrow(_search_groups, ", ".join(f"{c} long" for c in FOUND))
+    if not len(crowded):
+        return found.select("id", "start", "end")
+    found = freeze(found)
+    in_order = Window.partitionBy("landmark", "window").orderBy("id", "start")
+    later = found.filter("window IS NOT NULL").withColumn("n", F.row_number().over(in_order)).filter("n > 1")
+    return found.filter("window IS NULL").unionByName(later.drop("n")).select("id", "start", "end")
 
 
 def _pick(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -203,14 +263,17 @@ def _cut_out(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, "id long, text string, kept binary, runs long")
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``key``, n_bytes, n_removed, n_spans and a digest of what is left."""
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", part: int = PART) -> DataFrame:
+    """Per row: ``key``, n_bytes, n_removed, n_spans and a digest of what is left.
+
+    Landmarks with more than ``part`` stretches are searched in parts; results don't depend on it.
+    """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     long_enough = docs.filter(F.octet_length("text") >= LENGTH)
     digests = freeze(long_enough.select("id", F.sha2("text", 256).alias("digest")))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"))
     copies = freeze(digests.join(first, "digest").filter("id > first").select("id").distinct())
-    spans = freeze(repeated_spans(_pick(long_enough, copies, "left_anti")).groupBy("id").agg(
+    spans = freeze(repeated_spans(_pick(long_enough, copies, "left_anti"), part).groupBy("id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")))
     size = F.octet_length("text")
     removed = _pick(docs, copies, "left_semi").select(*_result(F.sha2(F.lit(""), 256), size, F.lit(1)))

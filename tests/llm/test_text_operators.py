@@ -63,9 +63,10 @@ def test_near_copies(docs, empty):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
-def test_repeated_text(docs, empty):
+def without_repeats(texts: list[str | None]) -> dict:
+    """Brute force: bytes, removed bytes, removed runs and digest of each text."""
     seen, expected = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = [False] * len(data)
         for k in range(len(data) - 99):
@@ -75,10 +76,25 @@ def test_repeated_text(docs, empty):
         runs = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         expected[i] = (len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
-    assert by_id(repeated_text.remove_repeats(docs)) == expected
+    return expected
+
+
+def test_repeated_text(docs, empty):
+    assert by_id(repeated_text.remove_repeats(docs)) == without_repeats(TEXTS)
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_passages_inside_many_texts_are_searched_in_parts(spark):
+    # made-up texts that differ around two short passages; some hold them twice, some are equal
+    own = ["".join(f"{(i % 190) * 7919 + k * k * 31:x} " for k in range(12)) for i in range(200)]
+    texts = [o[:40 + i % 9] + BASE[:130] + o[40:] + BASE[:130 if i % 7 == 0 else 0] + "é" * (60 if i % 3 else 0)
+             for i, o in enumerate(own)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    expected = without_repeats(texts)
+    assert by_id(repeated_text.remove_repeats(docs, part=16)) == expected
+    assert by_id(repeated_text.remove_repeats(docs)) == expected
+
+
 def test_quality_measures(docs, empty):
     expected = {}
     for i, text in enumerate(TEXTS):
