@@ -145,3 +145,60 @@ own AS (
 SELECT continent, date, countries_deaths, rollup_deaths, rollup_deaths - countries_deaths AS difference
 FROM summed FULL JOIN own USING (continent, date)
 """
+
+COVID_WAVES_SQL = """
+WITH days AS (
+  SELECT DISTINCT location, date, population, new_cases FROM covid_deaths WHERE continent IS NOT NULL
+),
+summed AS (
+  SELECT *, sum(new_cases) OVER (
+      PARTITION BY location ORDER BY date
+      RANGE BETWEEN INTERVAL '604799999999 microseconds' PRECEDING AND CURRENT ROW) AS cases_7_days
+  FROM days
+),
+high AS (
+  SELECT location, date, cases_7_days / population * 100000 AS incidence,
+         date - lag(date) OVER (PARTITION BY location ORDER BY date) AS gap
+  FROM summed WHERE population > 0 AND cases_7_days * 100000 >= 50 * population
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN gap <= INTERVAL 7 DAY THEN 0 ELSE 1 END) OVER (PARTITION BY location ORDER BY date) AS wave FROM high
+),
+spans AS (
+  SELECT location, CAST(wave AS INTEGER) AS wave, min(date) AS first_day, max(date) AS last_day, max(incidence) AS peak_incidence
+  FROM numbered GROUP BY location, wave
+)
+SELECT location, wave, first_day, last_day,
+       (SELECT min(n.date) FROM numbered n
+        WHERE n.location = s.location AND n.wave = s.wave AND n.incidence = s.peak_incidence) AS peak_day,
+       peak_incidence,
+       (SELECT sum(d.new_cases) FROM days d WHERE d.location = s.location AND d.date BETWEEN s.first_day AND s.last_day) AS cases
+FROM spans s
+"""
+
+COVID_DAILY_PANEL_SQL = """
+WITH reported AS (
+  SELECT DISTINCT location, CAST(date AS DATE) AS date, continent, population, CAST(total_cases AS BIGINT) AS total_cases,
+         CAST(total_deaths AS BIGINT) AS total_deaths
+  FROM covid_deaths WHERE continent IS NOT NULL
+),
+doses AS (
+  SELECT DISTINCT location, CAST(date AS DATE) AS date, CAST(people_vaccinated AS BIGINT) AS people_vaccinated FROM covid_vaccinations
+),
+calendar AS (
+  SELECT location, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM reported GROUP BY location
+),
+known AS (
+  SELECT c.location, c.date, last_value(r.continent IGNORE NULLS) OVER w AS continent,
+         last_value(r.population IGNORE NULLS) OVER w AS population,
+         last_value(r.total_cases IGNORE NULLS) OVER w AS total_cases,
+         last_value(r.total_deaths IGNORE NULLS) OVER w AS total_deaths
+  FROM calendar c LEFT JOIN reported r USING (location, date) WINDOW w AS (PARTITION BY c.location ORDER BY c.date)
+)
+SELECT continent, location, k.date, population, total_cases, total_deaths, people_vaccinated,
+       total_cases - coalesce(lag(total_cases) OVER w, 0) AS cases_added,
+       total_deaths - coalesce(lag(total_deaths) OVER w, 0) AS deaths_added,
+       people_vaccinated / nullif(population, 0) * 100 AS percent_vaccinated
+FROM known k ASOF LEFT JOIN (SELECT * FROM doses WHERE people_vaccinated IS NOT NULL) d USING (location, date)
+WINDOW w AS (PARTITION BY location ORDER BY k.date)
+"""

@@ -1,4 +1,4 @@
-"""Reviews of a layoffs delivery: what cleaning changes, and each company's successive rounds."""
+"""Reviews of layoffs: what cleaning changes, each company's successive rounds, and events reported repeatedly."""
 
 from __future__ import annotations
 
@@ -65,6 +65,24 @@ def company_rounds(cleaned: DataFrame) -> DataFrame:
         F.sum("total_laid_off").over(by_date).alias("laid_off_so_far"))
 
 
+def repeated_reports(cleaned: DataFrame) -> DataFrame:
+    """Events of one company, place and date that several rows report, and how many people may count twice.
+
+    Spellings that differ in case or accents are one name, shown by its binary-smallest
+    spelling. Rows are first summed per exact spelling, which combines map-side.
+    """
+    heads = F.col("total_laid_off")
+    exact = cleaned.filter(F.col("location").isNotNull() & F.col("date").isNotNull()).groupBy("company", "location", "date").agg(
+        F.count(F.lit(1)).alias("reports"), F.min(heads).alias("smallest"), F.max(heads).alias("largest"), F.sum(heads).alias("total"))
+    names = [collated(c, layoffs.COLLATION).alias(f"{c}_key") for c in ("company", "location")]
+    events = exact.groupBy(*names, "date").agg(
+        F.min("company").alias("company"), F.min("location").alias("location"), F.sum("reports").alias("reports"),
+        F.min("smallest").alias("smallest_report"), F.max("largest").alias("largest_report"), F.sum("total").alias("total"))
+    return events.filter("reports > 1").select(
+        "company", "location", "date", "reports", "smallest_report", "largest_report",
+        (F.col("total") - F.col("largest_report")).alias("possible_surplus"))
+
+
 # ------------------------------------------------------------------- jobs
 
 def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +91,7 @@ def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layoffs_company_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_rounds(layoffs.cleaned_layoffs(spark, data_dir))
+
+
+def layoffs_repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeated_reports(layoffs.cleaned_layoffs(spark, data_dir))

@@ -220,3 +220,11 @@ SELECT company, date, CAST(row_number() OVER w AS INTEGER) AS round,
        CAST(sum(total_laid_off) OVER w AS BIGINT) AS laid_off_so_far
 FROM rounds WINDOW w AS (PARTITION BY company ORDER BY date)
 """
+
+LAYOFFS_REPEATED_REPORTS_SQL = CLEANED_LAYOFFS_CTE + """
+SELECT min(company) AS company, min(location) AS location, date, count(*) AS reports,
+       min(total_laid_off) AS smallest_report, max(total_laid_off) AS largest_report,
+       CAST(sum(total_laid_off) - max(total_laid_off) AS BIGINT) AS possible_surplus
+FROM cleaned WHERE location IS NOT NULL AND date IS NOT NULL
+GROUP BY lower(strip_accents(company)), lower(strip_accents(location)), date HAVING count(*) > 1
+"""

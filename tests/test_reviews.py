@@ -5,16 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
+import numpy as np
 import pytest
 
 from tablewash.functions.expressions import as_double, as_integer
 from tablewash.functions.predicates import numeric_text_equals
 from tablewash.operators.medians import exact_median
 from tablewash.plans import covid, covid_sql, housing, housing_sql, layoffs, layoffs_sql
-from tablewash.plans.covid_monitoring import covid_rollup_check, covid_weekly_incidence, rollup_check, weekly_incidence
+from tablewash.plans.covid_monitoring import (covid_daily_panel, covid_rollup_check, covid_waves, covid_weekly_incidence, daily_panel,
+                                              rollup_check, waves, weekly_incidence)
+from tablewash.plans.housing_index import housing_price_index, price_index
 from tablewash.plans.housing_market import (housing_parcel_address_conflicts, housing_publish_sales, housing_town_prices,
                                             publish_sales, town_prices)
-from tablewash.plans.layoffs_review import cleaning_audit, company_rounds, layoffs_cleaning_audit, layoffs_company_rounds
+from tablewash.plans.layoffs_review import (cleaning_audit, company_rounds, layoffs_cleaning_audit, layoffs_company_rounds,
+                                            layoffs_repeated_reports, repeated_reports)
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -25,6 +29,9 @@ JOBS = [
     (covid_rollup_check, covid_sql.COVID_ROLLUP_CHECK_SQL),
     (layoffs_cleaning_audit, layoffs_sql.LAYOFFS_CLEANING_AUDIT_SQL),
     (layoffs_company_rounds, layoffs_sql.LAYOFFS_COMPANY_ROUNDS_SQL),
+    (layoffs_repeated_reports, layoffs_sql.LAYOFFS_REPEATED_REPORTS_SQL),
+    (covid_waves, covid_sql.COVID_WAVES_SQL),
+    (covid_daily_panel, covid_sql.COVID_DAILY_PANEL_SQL),
 ]
 
 
@@ -104,3 +111,52 @@ def test_only_number_text_is_a_number(spark):
     for text, read in (("12d", as_double), (" 12 ", as_double), ("12d", as_integer), (" 12 ", as_integer), ("1.0", as_integer)):
         with pytest.raises(Exception, match="not a number"):
             df.filter("t IS NULL").fillna(text).select(read("t")).collect()
+
+
+def test_events_reported_in_several_spellings(spark):
+    day = dt.date(2022, 1, 1)
+    rows = [("acme", "Zürich", 5, day), ("ACME", "zurich", 7, day), ("acme", "Zürich", None, day), ("acme", None, 5, day), ("acme", None, 5, day),
+            ("b", "x", None, day), ("b", "x", None, day), ("c", "x", 3, day), ("c", "x", None, day), ("d", "x", 3, day), ("c", "x", 3, None)]
+    got = repeated_reports(spark.createDataFrame(rows, "company string, location string, total_laid_off int, date date")).collect()
+    assert sorted(map(tuple, got)) == [("ACME", "Zürich", day, 3, 5, 7, 5), ("b", "x", day, 2, None, None, None), ("c", "x", day, 2, 3, 3, 0)]
+
+
+def test_waves_and_panel_by_hand(spark, sf0001):
+    def day(number, cases, total=None, place="A", people=1000.0):
+        return "X", "Asia", place, dt.datetime(2021, 3, number), people, total, cases, None, None
+
+    rows = [day(1, 5.0, "5"), day(1, 5.0, "5"), day(2, None), day(3, -4.9, "4"), day(9, 6.0, "6"), day(24, 2.0, "4"), day(25, 0.0), day(3, 9.0, "7", "B", None)]
+    deaths = spark.createDataFrame(rows, covid.read_deaths(spark, sf0001).schema)
+    march = [None, *(dt.datetime(2021, 3, n) for n in range(1, 32))]
+    # high days: 1 and 2, then 9 at exactly seven days' distance, then 24 and 25
+    assert sorted(map(tuple, waves(deaths).collect())) == [
+        ("A", 1, march[1], march[9], march[1], 500.0, pytest.approx(6.1)), ("A", 2, march[24], march[25], march[24], 200.0, 2.0)]
+    schema = covid.read_vaccinations(spark, sf0001).schema
+    doses = [{"location": "A", "date": march[n], "people_vaccinated": v} for n, v in ((5, "100"), (7, None), (8, "200"))]
+    given = spark.createDataFrame([tuple(d.get(f.name) for f in schema) for d in doses], "struct<" + ",".join(
+        f"`{f.name}`:{f.dataType.simpleString()}" for f in schema) + ">")
+    panel = {(r["location"], r["date"].day): r for r in daily_panel(deaths, given).collect()}
+    assert sorted(panel) == [("A", n) for n in range(1, 26)] + [("B", 3)]
+    assert [panel["A", n]["people_vaccinated"] for n in (4, 5, 7, 8, 25)] == [None, 100, 100, 200, 200]
+    assert [panel["A", n]["cases_added"] for n in (1, 2, 3, 9, 24)] == [5, 0, -1, 2, -2]
+    assert panel["A", 25]["percent_vaccinated"] == 20.0 and panel["B", 3]["percent_vaccinated"] is None
+
+
+def test_price_index_is_the_least_squares_fit(spark, odd):
+    # made-up sales: parcels sold up to five times, one with very many sales, and two quarters that nothing links to the rest
+    rng = np.random.default_rng(5)
+    rows = [(f"p{rng.integers(40)}" if i % 3 else "hot", int(rng.integers(1, 9)), int(rng.integers(1, 10**6))) for i in range(300)]
+    rows += [("apart", 10, 7), ("apart", 12, 9), ("once", 2, 1)]
+    parcels, quarters = (sorted({r[k] for r in rows}) for k in (0, 1))
+    known = np.zeros((len(rows), len(parcels) + len(quarters)))
+    for i, (parcel, quarter, _) in enumerate(rows):
+        known[i, parcels.index(parcel)] = known[i, len(parcels) + quarters.index(quarter)] = 1
+    levels = np.linalg.lstsq(known, np.log([r[2] for r in rows]), rcond=None)[0][len(parcels):]
+    sales = [(p, dt.date(2010 + q // 4, q % 4 * 3 + 2, 5), price) for p, q, price in rows] + [(None, dt.date(2009, 1, 1), 5), ("hot", dt.date(2009, 1, 1), 0)]
+    table = spark.createDataFrame(sales, "parcel_id string, sale_date date, sale_price long")
+    got = [tuple(r) for r in price_index(table).orderBy("quarter").collect()]
+    assert [r[0] for r in got] == [dt.date(2010 + q // 4, q % 4 * 3 + 1, 1) for q in quarters]
+    assert [r[1] for r in got] == [sum(r[1] == q for r in rows) for q in quarters]
+    assert [r[2] for r in got] == [None if q >= 10 else pytest.approx(100 * np.exp(levels[i] - levels[0])) for i, q in enumerate(quarters)]
+    assert price_index(table.limit(0)).count() == 0
+    assert housing_price_index(spark, odd).orderBy("quarter").first()["price_index"] == 100
