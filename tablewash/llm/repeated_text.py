@@ -15,7 +15,7 @@ text order: the previous smaller position is then the neighbour before, and the
 next smaller position can't match any further.
 
 A short passage inside very many texts gives its landmarks a different stretch in
-each of them. Such a landmark is split into parts by document. Each part is searched
+each of them. Such a landmark is split into parts by place. Each part is searched
 alone, and the windows that are new to their part then meet under a hash of the
 whole window, one row for each part at most. So no task holds all copies.
 
@@ -44,7 +44,7 @@ GRAM = 24
 #: Bytes of distinct stretches that are sorted at once, unless one landmark has more.
 SORT_BYTES = 1 << 21
 #: Landmarks with more stretches than this are split into parts of about this many.
-PART = 1 << 12
+PART = 1 << 10
 #: At most so many landmarks are split, as the list of them is broadcast; on larger inputs parts grow instead.
 MOST_SPLIT = 1_000_000
 #: Up to so many ids are broadcast to pick documents; more are joined by shuffling.
@@ -197,13 +197,13 @@ def repeated_spans(docs: DataFrame, part: int = PART) -> DataFrame:
     wanted = freeze(marks.join(common, "landmark", "left_semi").groupBy("id").agg(
         F.collect_set("landmark").alias("landmarks")))
 
-    def parts_of(landmark: np.ndarray, doc: int) -> np.ndarray:
-        """0 for landmarks that stay whole, else the part that takes this document."""
+    def parts_of(landmark: np.ndarray, doc: int, at: np.ndarray) -> np.ndarray:
+        """0 for landmarks that stay whole, else the part that takes the stretch at this place."""
         crowded, parts = shared.value
         if not len(crowded):
             return np.zeros(len(landmark), np.int64)
         place = np.minimum(np.searchsorted(crowded, landmark), len(crowded) - 1)
-        turn = int(mix(np.array([doc]).view(np.uint64))[0] >> np.uint64(1))
+        turn = (mix(mix(np.array([doc]).view(np.uint64)) + at.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
         return np.where(crowded[place] == landmark, 1 + turn % parts[place], 0)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +214,7 @@ def repeated_spans(docs: DataFrame, part: int = PART) -> DataFrame:
                 common = np.isin(landmark, batch["landmarks"][i].values.to_numpy())
                 at, ends, landmark = at[common], (at + windows - 1 + LENGTH)[common], landmark[common]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(landmark), pa.array(parts_of(landmark, doc)), pa.array(np.full(len(at), doc)), pa.array(at),
+                    [pa.array(landmark), pa.array(parts_of(landmark, doc, at)), pa.array(np.full(len(at), doc)), pa.array(at),
                      pa.array([text[a:b] for a, b in zip(at, ends, strict=True)], pa.binary())],
                     ["landmark", "part", "id", "at", "bytes"])
 
