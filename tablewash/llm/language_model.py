@@ -1,12 +1,16 @@
 """A hashed maximum-entropy language model, trained and applied where the texts are.
 
-The probability of a word is that of its class, given the words before it, times
-its share of its class. Classes hold words of similar frequency: the commonest
-have one of their own, and all words that are less frequent share the
-last. The class is predicted by a softmax over hashed features: the word before,
+The probability of a word is that of its class, given the words before it, times that
+of its group within the class, given them too, times its share of the group. Groups
+hold words of similar frequency: the commonest some hundred words have one of
+their own, and all words that are less frequent share the last class. Class and group
+are each predicted by a softmax over hashed features: the word before,
 the two before together, and the one before that alone (a skip). Without
 features, the model is the add-one unigram model that is reported beside it.
 
+The number of weight rows grows with the square root of the training tokens, as
+distinct features do, up to ``MOST_FEATURES``, which bounds what tasks hold.
+
 Word counts cover every training text. Each task trains on its own texts by
 gradient steps from the same start, and the weights are averaged in a tree, each
 by how often its feature was seen. Counts of rare words reach the texts by a join,
@@ -18,6 +22,7 @@ Repeated rows count as often as they occur.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,8 +38,9 @@ from tablewash.sources.tables import read_table
 #: Words that make up more than one in so many tokens are broadcast, so there are fewer than
 #: that many of them; all others are looked up by a join.
 FREQUENT = 1 << 19
-CLASSES = 32
-FEATURES = 1 << 14
+#: Classes, and groups in each.
+CLASSES = 24
+LEAST_FEATURES, MOST_FEATURES = 1 << 14, 1 << 22
 #: Tokens in one gradient step.
 BATCH = 4096
 RATE = 0.3
@@ -47,8 +53,8 @@ class Vocabulary(NamedTuple):
 
     hashes: np.ndarray    # ascending
     logs: np.ndarray      # log10(count + 1) of each
-    classes: np.ndarray   # class of each
-    sizes: np.ndarray     # tokens plus types of each class; unseen words are one type of the last
+    groups: np.ndarray    # group of each, counted through all classes
+    sizes: np.ndarray     # tokens plus types by class and group; unseen words are one type of the last class
     tokens: int
     types: int
 
@@ -77,21 +83,27 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, frequent: int = FREQUENT) -> Vocabulary:
-    """Classes of about equal weight from the commonest words; the last class is everything else."""
+    """Groups of about equal weight from the commonest words; the last class is everything else, in one group."""
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.filter(F.col("count") * frequent > total[0]).toArrow()
     number, hashes = (top[c].to_numpy().astype(np.int64) for c in ("count", "token"))
     order = np.lexsort((hashes, -number))
     number, hashes = number[order], hashes[order].view(np.uint64)
     before = np.cumsum(number) - number
-    classes = np.minimum(before * (CLASSES - 1) // max(1, number.sum()), CLASSES - 2)
-    sizes = np.bincount(classes, number + 1, minlength=CLASSES).astype(np.float64)
-    sizes[-1] = total[0] - number.sum() + total[1] - len(number) + 1
+    groups = before * ((CLASSES - 1) * CLASSES) // max(1, number.sum())
+    sizes = np.bincount(groups, number + 1, minlength=CLASSES * CLASSES).astype(np.float64).reshape(CLASSES, CLASSES)
+    sizes[-1, 0] = total[0] - number.sum() + total[1] - len(number) + 1
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], np.log10(number[order] + 1.0), classes[order].astype(np.int8),
+    return Vocabulary(hashes[order], np.log10(number[order] + 1.0), groups[order].astype(np.int16),
                       sizes, total[0], total[1])
 
 
+def feature_count(tokens: int) -> int:
+    """Weight rows for so many training tokens, a power of two."""
+    wanted = 1 << math.ceil(math.log2(4 * math.sqrt(tokens) + 1))
+    return min(max(wanted, LEAST_FEATURES), MOST_FEATURES)
+
+
 def _find(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's place among the common words, and whether it is one."""
     if not len(vocabulary.hashes):
@@ -100,13 +112,13 @@ def _find(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
     return place, vocabulary.hashes[place] == tokens
 
 
-def _classes(vocabulary: Vocabulary, place: np.ndarray, common: np.ndarray) -> np.ndarray:
-    return np.where(common, vocabulary.classes[place], CLASSES - 1) if len(vocabulary.classes) else np.full(
-        len(place), CLASSES - 1)
+def _groups(vocabulary: Vocabulary, place: np.ndarray, common: np.ndarray) -> np.ndarray:
+    last = (CLASSES - 1) * CLASSES
+    return np.where(common, vocabulary.groups[place], last) if len(vocabulary.groups) else np.full(len(place), last)
 
 
 def _features(counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Hashed features of each token: 3 columns of weight rows."""
+    """Hashes of each token's 3 features."""
     first = np.cumsum(counts) - counts
     one = np.concatenate([[START], tokens[:-1]])
     one[first] = START
@@ -114,18 +126,36 @@ def _features(counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     two[first] = START
     both = gram_hashes(np.stack([two, one], 1).ravel(), 2)[::2]
     kinds = (one, both, two + np.uint64(0x5851F42D4C957F2D))
-    return np.stack([(gram_hashes(k, 1) >> np.uint64(50)).astype(np.int32) for k in kinds], 1)
+    return np.stack([gram_hashes(k, 1) for k in kinds], 1)
+
 
+class Choices(NamedTuple):
+    """Softmax choices of some tokens: their classes first, or groups within classes."""
 
-def _log_odds(vocabulary: Vocabulary) -> np.ndarray:
-    return np.log(np.maximum(vocabulary.sizes, 1e-9) / vocabulary.sizes.sum()).astype(np.float32)
+    rows: np.ndarray      # 3 weight rows of each
+    start: np.ndarray     # log odds without features
+    taken: np.ndarray     # what each token takes
 
 
-def _softmax(weights: np.ndarray, start: np.ndarray, features: np.ndarray) -> np.ndarray:
-    out = weights[features[:, 0]]
-    out += weights[features[:, 1]]
-    out += weights[features[:, 2]]
-    out += start
+def _choices(vocabulary: Vocabulary, features: np.ndarray, groups: np.ndarray, size: int) -> tuple[Choices, Choices, np.ndarray]:
+    """Choices of classes and of groups, and which tokens choose a group: all but those of the last class."""
+    shift = np.uint64(65 - size.bit_length())
+    classes, inner = np.divmod(groups, CLASSES)
+    among = np.flatnonzero(classes < CLASSES - 1)
+    own = (features[among] ^ (classes[among, None].astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+    own *= np.uint64(0x9E3779B97F4A7C15)
+    sizes = np.maximum(vocabulary.sizes, 1e-9)
+    odds = np.log(sizes.sum(axis=1) / sizes.sum()).astype(np.float32)
+    within = np.log(sizes / sizes.sum(axis=1, keepdims=True)).astype(np.float32)
+    return (Choices((features >> shift).astype(np.int32), odds, classes),
+            Choices((own >> shift).astype(np.int32), within[classes[among]], inner[among]), among)
+
+
+def _softmax(weights: np.ndarray, choices: Choices) -> np.ndarray:
+    out = weights[choices.rows[:, 0]]
+    out += weights[choices.rows[:, 1]]
+    out += weights[choices.rows[:, 2]]
+    out += choices.start
     out -= out.max(axis=1, keepdims=True)
     np.exp(out, out=out)
     out /= out.sum(axis=1, keepdims=True)
@@ -134,28 +164,34 @@ def _softmax(weights: np.ndarray, start: np.ndarray, features: np.ndarray) -> np
 
 def _train_on(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Weights after one pass over a task's texts, times how often each was seen; and that number."""
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    squares = np.full(FEATURES, 1e-2, np.float32)
-    seen = np.zeros(FEATURES, np.float32)
-    start = _log_odds(vocabulary)
+    size = feature_count(vocabulary.tokens)
+    weights = np.zeros((size, CLASSES), np.float32)
+    squares = np.full(size, 1e-2, np.float32)
+    seen = np.zeros(size, np.float32)
+
+    def learn(choices: Choices) -> None:
+        error = _softmax(weights, choices)
+        error[np.arange(len(error)), choices.taken] -= 1
+        # sum the errors by feature, which makes the update a sparse matrix product
+        flat = choices.rows.ravel()
+        order = np.argsort(flat, kind="stable")
+        begin = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        rows = flat[order[begin]]
+        step = np.add.reduceat(error[order // choices.rows.shape[1]], begin, axis=0)
+        squares[rows] += np.einsum("ij,ij->i", step, step)
+        weights[rows] -= RATE * step / np.sqrt(squares[rows])[:, None]
+        seen[rows] += np.diff(begin, append=len(flat))
+
     for batch in batches:
         for _, counts, tokens in _streams(batch["text"]):
-            classes = _classes(vocabulary, *_find(vocabulary, tokens))
-            features = _features(counts, tokens)
+            groups, features = _groups(vocabulary, *_find(vocabulary, tokens)), _features(counts, tokens)
             for at in range(0, len(tokens), BATCH):
-                some = features[at:at + BATCH]
-                error = _softmax(weights, start, some)
-                error[np.arange(len(some)), classes[at:at + BATCH]] -= 1
-                # sum the errors by feature, which makes the update a sparse matrix product
-                flat = some.ravel()
-                order = np.argsort(flat, kind="stable")
-                begin = np.flatnonzero(np.diff(flat[order], prepend=-1))
-                rows = flat[order[begin]]
-                step = np.add.reduceat(error[order // some.shape[1]], begin, axis=0)
-                squares[rows] += np.einsum("ij,ij->i", step, step)
-                weights[rows] -= RATE * step / np.sqrt(squares[rows])[:, None]
-                seen[rows] += np.diff(begin, append=len(flat))
-    return weights * seen[:, None], seen
+                outer, inner, among = _choices(vocabulary, features[at:at + BATCH], groups[at:at + BATCH], size)
+                learn(outer)
+                if len(among):
+                    learn(inner)
+    weights *= seen[:, None]
+    return weights, seen
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.ndarray:
@@ -171,9 +207,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> np.nda
         return tuple((np.frombuffer(x, np.float32) + np.frombuffer(y, np.float32)).tobytes() for x, y in zip(a, b, strict=True))
 
     parts = docs.select(F.col(text).alias("text")).mapInArrow(learn, "sums binary, seen binary")
-    nothing = (bytes(4 * FEATURES * CLASSES), bytes(4 * FEATURES))
+    size = feature_count(vocabulary.tokens)
+    nothing = (bytes(4 * size * CLASSES), bytes(4 * size))
     sums, seen = parts.rdd.map(tuple).treeAggregate(nothing, add, add, depth=3)
-    return np.frombuffer(sums, np.float32).reshape(FEATURES, CLASSES) / np.maximum(
+    return np.frombuffer(sums, np.float32).reshape(size, CLASSES) / np.maximum(
         np.frombuffer(seen, np.float32), 1)[:, None]
 
 
@@ -188,17 +225,19 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: n
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value
-        start, sizes = _log_odds(vocabulary), np.log10(np.maximum(vocabulary.sizes, 1e-9))
+        sizes = np.log10(np.maximum(vocabulary.sizes, 1e-9)).ravel()
         for batch in batches:
             for row, counts, tokens in _streams(batch["_text"]):
                 first = np.cumsum(counts) - counts
                 place, common = _find(vocabulary, tokens)
-                classes, features = _classes(vocabulary, place, common), _features(counts, tokens)
+                groups, features = _groups(vocabulary, place, common), _features(counts, tokens)
                 model = np.empty(len(tokens))
                 for at in range(0, len(tokens), BATCH):
-                    chances = _softmax(weights, start, features[at:at + BATCH])
-                    model[at:at + BATCH] = chances[np.arange(len(chances)), classes[at:at + BATCH]]
-                model = np.log10(np.maximum(model, 1e-30)) - sizes[classes]
+                    outer, inner, among = _choices(vocabulary, features[at:at + BATCH], groups[at:at + BATCH], len(weights))
+                    chances = _softmax(weights, outer)[np.arange(len(outer.taken)), outer.taken]
+                    chances[among] *= _softmax(weights, inner)[np.arange(len(among)), inner.taken]
+                    model[at:at + BATCH] = chances
+                model = np.log10(np.maximum(model, 1e-30)) - sizes[groups]
                 logs = np.where(common, vocabulary.logs[place], 0.0) if len(vocabulary.logs) else np.zeros(len(tokens))
                 n_common = np.add.reduceat(common.astype(np.int64), first)
                 rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts - n_common)]).astype(np.int32),

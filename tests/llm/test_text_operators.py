@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -156,6 +157,27 @@ def test_language_model_base_scores(docs):
         assert score < 0
 
 
+def test_language_model_learns_from_the_words_before(spark):
+    # made-up texts: of 40 equally common words, each is mostly followed by the same one
+    rng = random.Random(3)
+
+    def chain(n: int) -> str:
+        at = [rng.randrange(40)]
+        for _ in range(n):
+            at.append((7 * at[-1] + 3) % 40 if rng.random() < 0.9 else rng.randrange(40))
+        return " ".join(f"w{i}" for i in at)
+
+    docs = spark.createDataFrame([(i, chain(400)) for i in range(120)], "doc_id long, text string").repartition(3)
+    training, others = docs.filter("doc_id < 100"), docs.filter("doc_id >= 100")
+    table = language_model.count_tokens(training).cache()
+    vocabulary = language_model.build_vocabulary(table)
+    weights = language_model.train(training, vocabulary)
+    for used, least, most in ((weights, 0.5, 1.6), (weights * 0, -1e-4, 1e-4)):  # untrained, it is the unigram model
+        for n, _, _, base, score in by_id(language_model.score(others, table, vocabulary, used, ["doc_id"])).values():
+            assert least < (score - base) / n < most
+    assert language_model.feature_count(10**10) > language_model.feature_count(10**8) > language_model.feature_count(0)
+
+
 def test_mix_meets_its_targets(spark, empty):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 2, "big").when(F.col("id") % 10 == 1, "small").alias("source"),
