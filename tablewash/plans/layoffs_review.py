@@ -1,4 +1,5 @@
-"""Reviews of layoffs: what cleaning changes, each company's successive rounds, and events reported repeatedly."""
+"""Reviews of layoffs: what cleaning changes, each company's successive rounds, events reported repeatedly, and
+companies that may be one."""
 
 from __future__ import annotations
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from tablewash.functions.expressions import parse_date, trim_spaces
 from tablewash.functions.predicates import all_null, collated
 from tablewash.operators import cleaning
+from tablewash.operators.similar_names import similar_names
 from tablewash.plans import layoffs
+from tablewash.session import freeze
 
 AUDIT_STEPS = ["copies_removed", "companies_trimmed", "industries_unified", "countries_unified", "dates_unreadable",
                "industries_blanked", "industries_filled", "rows_pruned"]
@@ -83,6 +86,20 @@ def repeated_reports(cleaned: DataFrame) -> DataFrame:
         (F.col("total") - F.col("largest_report")).alias("possible_surplus"))
 
 
+def company_variants(cleaned: DataFrame) -> DataFrame:
+    """Pairs of companies that may be one firm under two names, each with the people it laid off.
+
+    Names equal but for case and accents are one company already, shown by its
+    binary-smallest spelling. Pairs aren't merged: which of them are one firm is for a reader to say.
+    """
+    exact = cleaned.filter(F.col("company").isNotNull()).groupBy("company").agg(F.sum("total_laid_off").alias("laid_off"))
+    companies = freeze(exact.groupBy(collated("company", layoffs.COLLATION).alias("key")).agg(
+        F.min("company").alias("company"), F.sum("laid_off").alias("laid_off")).drop("key"))
+    return similar_names(companies, "company").select(
+        F.col("first.company").alias("company"), F.col("second.company").alias("variant"), "kind",
+        F.col("first.laid_off").alias("company_laid_off"), F.col("second.laid_off").alias("variant_laid_off"))
+
+
 # ------------------------------------------------------------------- jobs
 
 def layoffs_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +112,7 @@ def layoffs_company_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layoffs_repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_reports(layoffs.cleaned_layoffs(spark, data_dir))
+
+
+def layoffs_company_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_variants(layoffs.cleaned_layoffs(spark, data_dir))

@@ -228,3 +228,16 @@ SELECT min(company) AS company, min(location) AS location, date, count(*) AS rep
 FROM cleaned WHERE location IS NOT NULL AND date IS NOT NULL
 GROUP BY lower(strip_accents(company)), lower(strip_accents(location)), date HAVING count(*) > 1
 """
+
+LAYOFFS_COMPANY_VARIANTS_SQL = CLEANED_LAYOFFS_CTE + """,
+companies AS (
+  SELECT lower(strip_accents(company)) AS plain, min(company) AS company, CAST(sum(total_laid_off) AS BIGINT) AS laid_off
+  FROM cleaned WHERE company IS NOT NULL GROUP BY ALL
+)
+SELECT a.company, b.company AS variant, 'extended' AS kind, a.laid_off AS company_laid_off, b.laid_off AS variant_laid_off
+FROM companies a JOIN companies b ON starts_with(b.plain, a.plain || ' ') AND length(b.plain) > length(a.plain) + 1
+UNION ALL
+SELECT a.company, b.company, 'slip', a.laid_off, b.laid_off
+FROM companies a JOIN companies b ON a.company < b.company AND abs(length(a.plain) - length(b.plain)) <= 1
+WHERE damerau_levenshtein(a.plain, b.plain) = 1
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import statistics
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tablewash.functions.expressions import as_double, as_integer
 from tablewash.functions.predicates import numeric_text_equals
 from tablewash.operators.medians import exact_median
+from tablewash.operators.similar_names import similar_names
 from tablewash.plans import covid, covid_sql, housing, housing_sql, layoffs, layoffs_sql
 from tablewash.plans.covid_monitoring import (covid_daily_panel, covid_rollup_check, covid_waves, covid_weekly_incidence, daily_panel,
                                               rollup_check, waves, weekly_incidence)
@@ -18,7 +20,7 @@ from tablewash.plans.housing_index import housing_price_index, price_index
 from tablewash.plans.housing_market import (housing_parcel_address_conflicts, housing_publish_sales, housing_town_prices,
                                             publish_sales, town_prices)
 from tablewash.plans.layoffs_review import (cleaning_audit, company_rounds, layoffs_cleaning_audit, layoffs_company_rounds,
-                                            layoffs_repeated_reports, repeated_reports)
+                                            layoffs_company_variants, layoffs_repeated_reports, repeated_reports)
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -30,6 +32,7 @@ JOBS = [
     (layoffs_cleaning_audit, layoffs_sql.LAYOFFS_CLEANING_AUDIT_SQL),
     (layoffs_company_rounds, layoffs_sql.LAYOFFS_COMPANY_ROUNDS_SQL),
     (layoffs_repeated_reports, layoffs_sql.LAYOFFS_REPEATED_REPORTS_SQL),
+    (layoffs_company_variants, layoffs_sql.LAYOFFS_COMPANY_VARIANTS_SQL),
     (covid_waves, covid_sql.COVID_WAVES_SQL),
     (covid_daily_panel, covid_sql.COVID_DAILY_PANEL_SQL),
 ]
@@ -160,3 +163,24 @@ def test_price_index_is_the_least_squares_fit(spark, odd):
     assert [r[2] for r in got] == [None if q >= 10 else pytest.approx(100 * np.exp(levels[i] - levels[0])) for i, q in enumerate(quarters)]
     assert price_index(table.limit(0)).count() == 0
     assert housing_price_index(spark, odd).orderBy("quarter").first()["price_index"] == 100
+
+
+def test_similar_names_are_all_found(spark):
+    # made-up names of few letters, so that many are close; a very long one, an empty one and accents
+    long = "ab " * 3000
+    names = ["".join(p) for n in range(5) for p in itertools.product("ab ", repeat=n) if not "".join(p).startswith(" ")]
+    names += ["Ac\u00e9", "ACEX", "caE", "ac\u00e9x x", long + "c", long + "d", long + "c d", None]
+
+    def slip(a, b):
+        if len(a) == len(b):
+            apart = [i for i in range(len(a)) if a[i] != b[i]]
+            return len(apart) == 1 or len(apart) == 2 and apart[1] == apart[0] + 1 and a[apart[0]] == b[apart[1]] and a[apart[1]] == b[apart[0]]
+        a, b = sorted((a, b), key=len)
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+    plain = {n: n.lower().replace("\u00e9", "e") for n in names if n is not None}
+    want = {(a, b, "extended") for a in plain for b in plain if plain[b].startswith(plain[a] + " ") and len(plain[b]) > len(plain[a]) + 1}
+    want |= {(a, b, "slip") for a in plain for b in plain if a < b and slip(plain[a], plain[b])}
+    rows = similar_names(spark.createDataFrame([(n,) for n in names], "name string"), "name").collect()
+    got = [(r["first"]["name"], r["second"]["name"], r["kind"]) for r in rows]
+    assert len(got) == len(set(got)) and set(got) == want
