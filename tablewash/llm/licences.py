@@ -14,6 +14,10 @@ becomes several. One-line notices ("This project is licensed under ...") are
 recognised by the licence's name, and ``SPDX-License-Identifier`` lines by their
 expression.
 
+A whole licence text is recognised by its title. Licence texts end with a sample of the
+notice that programs under them should carry; it follows a sentence that says so, and
+doesn't count as a notice of its own. Each licence is reported once per text.
+
 Null or empty text has no sentences and no licence. Line breaks inside a
 sentence don't matter.
 """
@@ -30,6 +34,8 @@ from pyspark.sql import functions as F
 from tablewash.sources.tables import read_table
 
 MAX_GAP = 2
+#: Sentences that may lie between the invitation to copy a sample notice and the sample.
+SAMPLE_GAP = 8
 
 #: Sentences of public licence texts and notices, by identifier.
 SENTENCES = {
@@ -162,6 +168,33 @@ for _short, _long, _version in _GNU:
                 f"{name}{_end}" for name in (f"{_short} {_number}", f"{_long} {_number}", f"{_number} of the {_long}",
                                              f"{_number} of the {_short}", f"{_long} ({_short}) {_number}"))
 
+#: Titles of whole licence texts.
+TITLES = {
+    "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0-only": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1-only": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0-only": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International Public License",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+}
+for _licence, _title in TITLES.items():
+    SENTENCES[f"{_licence}-title".lower()] = _title
+    RULES.append((_licence, [f"{_licence}-title".lower()]))
+
+#: Sentences of licence texts that introduce the sample notice.
+SAMPLES = {
+    "sample-program": "To do so, attach the following notices to the program.",
+    "sample-library": "To apply these terms, attach the following notices to the library.",
+}
+SENTENCES.update(SAMPLES)
+
 _SENTENCE_END = re.compile(r"(?<!License-Identifier)[.;:!?](?=\s)|\n\s*\n|\Z")
 #: What comes before a line's text: blanks and comment marks, some of which are words.
 _LINE_START = re.compile(r"^[^\w\n(©]*(?:(?:dnl|REM)\b[^\w\n(©]*)?", re.MULTILINE)
@@ -264,25 +297,35 @@ def known_sentences(text: str) -> tuple[list[str], list[int]]:
     return names, places
 
 
+def _follow(rule: list[str], first: int, names: list[str], places: list[int], used: set[int]) -> list[int]:
+    """Where the identifiers of ``rule`` stand from ``first`` on; empty if one is missing."""
+    taken = [first]
+    for wanted in rule[1:]:
+        following = next((i for i in range(taken[-1] + 1, len(names)) if i not in used
+                          and names[i] == wanted and places[i] - places[taken[-1]] <= MAX_GAP + 1), None)
+        if following is None:
+            return []
+        taken.append(following)
+    return taken
+
+
 def match_rules(names: list[str], places: list[int]) -> list[str]:
-    """Licences whose rules the identifiers satisfy, in order of appearance."""
-    used = set()
-    found = [(place, name.removeprefix(STATED)) for name, place in zip(names, places, strict=True) if name.startswith(STATED)]
+    """Licences whose rules the identifiers satisfy, each once, in order of appearance."""
+    used, samples, open_until = set(), set(), -1
+    for i, (name, place) in enumerate(zip(names, places, strict=True)):
+        if name in SAMPLES:
+            open_until = place + SAMPLE_GAP + 1
+        elif place <= open_until:
+            samples.add(i)
+            open_until = -1
+    found = [(places[i], name.removeprefix(STATED)) for i, name in enumerate(names) if name.startswith(STATED) and i not in samples]
     for licence, rule in _PARTS:
         for first, name in enumerate(names):
-            if name != rule[0] or first in used:
-                continue
-            taken = [first]
-            for wanted in rule[1:]:
-                following = next((i for i in range(taken[-1] + 1, len(names)) if i not in used
-                                  and names[i] == wanted and places[i] - places[taken[-1]] <= MAX_GAP + 1), None)
-                if following is None:
-                    break
-                taken.append(following)
-            else:
+            if name == rule[0] and first not in used and (taken := _follow(rule, first, names, places, used)):
                 used.update(taken)
-                found.append((places[first], licence))
-    return [licence for _, licence in sorted(found)]
+                if samples.isdisjoint(taken):
+                    found.append((places[first], licence))
+    return list(dict.fromkeys(licence for _, licence in sorted(found)))
 
 
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
