@@ -152,13 +152,13 @@ def _choices(vocabulary: Vocabulary, features: np.ndarray, groups: np.ndarray, s
 
 
 def _softmax(weights: np.ndarray, choices: Choices) -> np.ndarray:
-    out = weights[choices.rows[:, 0]]
-    out += weights[choices.rows[:, 1]]
-    out += weights[choices.rows[:, 2]]
+    out = weights.take(choices.rows[:, 0], axis=0)
+    out += weights.take(choices.rows[:, 1], axis=0)
+    out += weights.take(choices.rows[:, 2], axis=0)
     out += choices.start
     out -= out.max(axis=1, keepdims=True)
     np.exp(out, out=out)
-    out /= out.sum(axis=1, keepdims=True)
+    out /= (out @ np.ones(out.shape[1], out.dtype))[:, None]
     return out
 
 
@@ -174,10 +174,12 @@ def _train_on(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> tupl
         error[np.arange(len(error)), choices.taken] -= 1
         # sum the errors by feature, which makes the update a sparse matrix product
         flat = choices.rows.ravel()
-        order = np.argsort(flat, kind="stable")
-        begin = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        rows = flat[order[begin]]
-        step = np.add.reduceat(error[order // choices.rows.shape[1]], begin, axis=0)
+        # one number holds feature and place, since plain numbers sort fastest
+        both = np.sort(flat.astype(np.int64) << 32 | np.arange(len(flat)))
+        features, order = both >> 32, both & 0xFFFFFFFF
+        begin = np.flatnonzero(np.diff(features, prepend=-1))
+        rows = features[begin]
+        step = np.add.reduceat(error.take(order // choices.rows.shape[1], axis=0), begin, axis=0)
         squares[rows] += np.einsum("ij,ij->i", step, step)
         weights[rows] -= RATE * step / np.sqrt(squares[rows])[:, None]
         seen[rows] += np.diff(begin, append=len(flat))
