@@ -30,8 +30,9 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, file_glob
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name`` of a data folder (the file ``<name>.parquet``)."""
-    return stream_files(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    """Stream table ``name`` of a data folder: the file ``<name>.parquet``, or the files in a folder of that name."""
+    # as a pattern, the path may lead to either; a plain path to a stream must be a folder
+    return stream_files(spark, f"{data_dir.rstrip('/')}/{{{name}}}.parquet", schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -154,3 +154,17 @@ def test_layoffs_merge_with_null_companies_and_spelling_variants(spark, scratch)
     tables.merge(second)
     cleaned = tables.merge(second)
     assert_same_bag(cleaned, layoffs.clean(first.unionByName(second)))
+
+
+# What each stream job must equal once its whole table is read.
+BATCH_RESULTS = {
+    "covid_stream_global_by_date": covid.covid_global_totals_by_date,
+}
+
+
+@pytest.mark.parametrize("job", BATCH_RESULTS)
+def test_streams_read_tables_that_are_folders_of_files(spark, scratch, sf0001, job):
+    folder = str(scratch / f"foldered_{uuid.uuid4().hex[:8]}")
+    for name in [layoffs.TABLE] if "layoffs" in job else [housing.TABLE] if "housing" in job else [covid.DEATHS, covid.VACCINATIONS]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same_bag(getattr(jobs, job)(spark, folder), BATCH_RESULTS[job](spark, folder))
