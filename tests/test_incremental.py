@@ -160,6 +160,7 @@ def test_layoffs_merge_with_null_companies_and_spelling_variants(spark, scratch)
 BATCH_RESULTS = {
     "covid_stream_global_by_date": covid.covid_global_totals_by_date,
     "covid_stream_ingest": lambda spark, folder: covid.read_vaccinations(spark, folder).distinct(),
+    "covid_stream_vaccination_progress": covid.covid_vaccination_progress,
 }
 
 
