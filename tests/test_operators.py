@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.predicates import CASE_ACCENT_INSENSITIVE
 from tablewash.operators import analysis, changes, cleaning, filters, joins
 from tablewash.operators.expand import repeat_rows
+from tablewash.session import FIRST_PARTITIONS, fine_shuffles
 from tablewash.sources.tables import create_table, create_table_like
 from tablewash.sources.workspace import Workspace
 
@@ -139,3 +140,18 @@ def test_counted_join_matches_plain_join(spark):
     got = joins.counted_join(left, right, ["k", "d"])
     assert got.columns == ["k", "d", "lv", "rv"]
     assert bag(got) == bag(left.join(right, ["k", "d"]))
+
+
+def test_deduplication_sends_each_text_once(spark, capsys):
+    rows = spark.createDataFrame([("Acme", "Oslo", 1), ("ACME", "oslo", 1), ("Bolt", None, 2)], "a string, b string, n int")
+    kept = cleaning.remove_duplicates(rows, collation="UNICODE_CI_AI")
+    kept.explain()
+    below_last_exchange = capsys.readouterr().out.split("Exchange hashpartitioning", 1)[1].split("\n", 1)[1]
+    assert "collate(" not in below_last_exchange      # no second copy of a text as a key column
+    assert sorted(map(tuple, kept.collect()), key=str) == [("ACME", "oslo", 1), ("Bolt", None, 2)]
+
+
+def test_written_results_start_with_fine_shuffles(spark):
+    with fine_shuffles(spark):
+        assert int(spark.conf.get(FIRST_PARTITIONS)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get(FIRST_PARTITIONS, None) is None
