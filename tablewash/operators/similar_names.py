@@ -84,9 +84,10 @@ def similar_names(rows: DataFrame, name: str) -> DataFrame:
     kind = F.when(F.expr("startswith(other_plain, plain || ' ') AND length(other_plain) > length(plain) + 1"), "extended").when(
         (F.levenshtein("plain", "other_plain", 1) == 1) | ((swapped == F.col("other_plain")) & (F.col("plain") != F.col("other_plain"))), "slip")
     in_order = (F.col("kind") == "extended") | (F.col("name") < F.col("other_name"))
-    pairs = found.withColumn("kind", kind).filter("kind IS NOT NULL").select(
+    # frozen, so that the joins of all entries run in small parts that need no spill
+    pairs = freeze(found.withColumn("kind", kind).filter("kind IS NOT NULL").select(
         F.when(in_order, F.col("name")).otherwise(F.col("other_name")).alias("one"),
-        F.when(in_order, F.col("other_name")).otherwise(F.col("name")).alias("two"), "kind").distinct()
+        F.when(in_order, F.col("other_name")).otherwise(F.col("name")).alias("two"), "kind").distinct())
     whole_row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
     first, second = (rows.select(F.col(name).alias(k), whole_row.alias(v)) for k, v in (("one", "first"), ("two", "second")))
     return pairs.join(first, "one").join(second, "two").select("first", "second", "kind")
