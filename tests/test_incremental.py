@@ -162,6 +162,7 @@ BATCH_RESULTS = {
     "covid_stream_ingest": lambda spark, folder: covid.read_vaccinations(spark, folder).distinct(),
     "covid_stream_vaccination_progress": covid.covid_vaccination_progress,
     "housing_stream_clean": lambda spark, folder: housing.clean(housing.read_sales(spark, folder)),
+    "layoffs_stream_clean": lambda spark, folder: layoffs.clean(layoffs.read_raw(spark, folder)),
 }
 
 
