@@ -163,6 +163,7 @@ BATCH_RESULTS = {
     "covid_stream_vaccination_progress": covid.covid_vaccination_progress,
     "housing_stream_clean": lambda spark, folder: housing.clean(housing.read_sales(spark, folder)),
     "layoffs_stream_clean": lambda spark, folder: layoffs.clean(layoffs.read_raw(spark, folder)),
+    "layoffs_stream_monthly_totals": lambda spark, folder: layoffs.monthly_totals(layoffs.clean(layoffs.read_raw(spark, folder))),
 }
 
 
