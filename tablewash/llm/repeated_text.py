@@ -41,8 +41,8 @@ from tablewash.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 24
-#: Bytes of distinct stretches that are sorted at once, unless one landmark has more.
-SORT_BYTES = 1 << 21
+#: Bytes of distinct stretches that are sorted at once, unless one landmark has more. Ranks of so few fit into 16 bits.
+SORT_BYTES = 50_000
 #: Landmarks with more stretches than this are split into parts of about this many.
 PART = 1 << 10
 #: At most so many landmarks are split, as the list of them is broadcast; on larger inputs parts grow instead.
@@ -100,17 +100,22 @@ def _search(stretches: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.nda
     """
     sizes = np.array([len(s[2]) for s in stretches])
     data = np.frombuffer(b"".join(s[2] for s in stretches) + bytes(LENGTH), np.uint8)
-    # suffix order by doubling: first 8 bytes, then pairs of what is known
+    # suffix order: first 8 bytes, then what is known of two or more places in a row, as many as fit into 64 bits
     rank = np.zeros(len(data) - 8, np.uint64)
     for k in range(8):
         rank = (rank << np.uint64(8)) | data[k:len(data) - 8 + k]
     known = 8
     _, rank = np.unique(rank, return_inverse=True)
     while known < LENGTH:
-        step = min(known, LENGTH - known)
-        pairs = (rank[:-step].astype(np.uint64) << np.uint64(32)) | rank[step:].astype(np.uint64)
-        _, rank = np.unique(pairs, return_inverse=True)
-        known += step
+        bits = max(1, int(rank.max()).bit_length())
+        steps = [0]
+        while len(steps) < 64 // bits and steps[-1] + known < LENGTH:
+            steps.append(min(steps[-1] + known, LENGTH - known))
+        rank, joined = rank.astype(np.uint64), np.zeros(len(rank) - steps[-1], np.uint64)
+        for step in steps:
+            joined = (joined << np.uint64(bits)) | rank[step:step + len(joined)]
+        _, rank = np.unique(joined, return_inverse=True)
+        known += steps[-1]
     first = np.cumsum(sizes) - sizes
     windows = sizes - LENGTH + 1
     suffixes = np.repeat(first - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())

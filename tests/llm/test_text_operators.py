@@ -85,6 +85,20 @@ def test_repeated_text(docs, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_suffixes_are_sorted_in_few_steps(monkeypatch):
+    sorts = []
+    monkeypatch.setattr(np, "unique", lambda *a, unique=np.unique, **k: sorts.append(1) or unique(*a, **k))
+    stretches = [(i, 0, text.encode()) for i, text in enumerate([LONG[:9000], LONG[500:700], "a" * 300])]
+    _, suffixes, owner, repeated = repeated_text._search(stretches)
+    assert len(sorts) <= 3
+    seen, expected = set(), []
+    for _, _, text in stretches:
+        for k in range(len(text) - 99):
+            expected.append(text[k:k + 100] in seen)
+            seen.add(text[k:k + 100])
+    assert repeated.tolist() == expected
+
+
 def test_passages_inside_many_texts_are_searched_in_parts(spark):
     # made-up texts that differ around two short passages; some hold them twice, some are equal
     own = ["".join(f"{(i % 190) * 7919 + k * k * 31:x} " for k in range(12)) for i in range(200)]
