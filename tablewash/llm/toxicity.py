@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewash.llm.tokens import ALPHANUMERIC, span_hashes, word_chunks
 from tablewash.sources.tables import read_table
@@ -267,21 +267,23 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 
 
 def add_scores(docs: DataFrame, network: Network | None) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) and ``toxic_text`` (at or over its language's threshold)."""
-    schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType()), StructField("toxic_text", BooleanType())])
+    """``docs`` with ``toxicity`` (0 to 1) and ``toxic_text`` (at or over its language's threshold).
+
+    Only texts and languages are sent to Python, so other columns may be as large as they like.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
         network = shared.value
-        for batch in batches:
-            scores = np.zeros(batch.num_rows) if network is None else score_texts(network, batch["text"])
-            limits = {None: 0.5} if network is None else network.thresholds
-            langs = batch["lang"].to_pylist() if "lang" in batch.schema.names else [None] * batch.num_rows
-            over = scores >= np.array([limits.get(lang, limits[None]) for lang in langs])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(over)],
-                                             [*batch.schema.names, "toxicity", "toxic_text"])
-
-    return docs.mapInArrow(score, schema)
+        scores = np.zeros(len(texts)) if network is None else score_texts(network, texts)
+        limits = {None: 0.5} if network is None else network.thresholds
+        over = scores >= np.array([limits.get(lang, limits[None]) for lang in langs.to_pylist()])
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(over, pa.bool_())], ["toxicity", "toxic_text"])
+
+    # so marked, a filter on the result doesn't score texts twice
+    scored = F.arrow_udf(score, "toxicity double, toxic_text boolean").asNondeterministic()
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    return docs.select("*", scored("text", lang).alias("_scored")).select(*[F.col(f"`{c}`") for c in docs.columns], "_scored.*")
 
 
 def held_out(key: str, parts: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.llm import mixing, toxicity
 from tablewash.llm.quality_rules import host_verdicts
@@ -103,3 +104,12 @@ def test_threshold_has_the_best_f1():
 
         chosen = toxicity._best_threshold(ranges, clean, toxic)
         assert f1(chosen) == pytest.approx(max(f1(r / toxicity.RANGES) for r in range(-51, 51)))
+
+
+def test_scoring_leaves_other_columns_alone(spark):
+    # Python can't take intervals, so this fails if whole rows are sent there
+    docs = spark.sql("SELECT id AS doc_id, 'some text' AS text, make_interval(1, 2) AS age FROM range(3)")
+    scored = toxicity.add_scores(docs, None)
+    assert scored.columns == ["doc_id", "text", "age", "toxicity", "toxic_text"]
+    rows = scored.filter("NOT toxic_text").select("doc_id", "toxicity", F.col("age").cast("string")).collect()
+    assert sorted(map(tuple, rows)) == [(i, 0.0, "1 years 2 months") for i in range(3)]
