@@ -10,6 +10,7 @@ from tablewash.functions.expressions import parse_date, trim_spaces
 from tablewash.functions.predicates import all_null, collated
 from tablewash.operators import cleaning
 from tablewash.operators.similar_names import similar_names
+from tablewash.operators.spellings import add_keys, other_spellings
 from tablewash.plans import layoffs
 from tablewash.session import freeze
 
@@ -30,12 +31,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """
     unified = {c: cleaning.canonicalize_prefix(c, labels, layoffs.COLLATION)
                for c, labels in (("industry", layoffs.INDUSTRY_LABELS), ("country", layoffs.COUNTRY_LABELS))}
-    staged = layoffs.keep_first_copies(raw).select(
+    staged = freeze(layoffs.keep_first_copies(raw).select(
         "company", "industry", "total_laid_off", "percentage_laid_off",
         _changes("company", trim_spaces("company")).alias("companies_trimmed"),
         _changes("industry", unified["industry"]).alias("industries_unified"),
         _changes("country", unified["country"]).alias("countries_unified"),
-        (F.col("date").isNotNull() & parse_date("date").isNull()).alias("dates_unreadable"))
+        (F.col("date").isNotNull() & parse_date("date").isNull()).alias("dates_unreadable")))
     ready = staged.withColumns({"company": trim_spaces("company"), "industry": unified["industry"]})
     blanked = cleaning.blank_to_null(ready.withColumn("industries_blanked", F.equal_null("industry", F.lit(""))), ["industry"])
     missing = blanked.withColumn("industries_filled", F.col("industry").isNull())
@@ -56,16 +57,19 @@ def company_rounds(cleaned: DataFrame) -> DataFrame:
     Spellings that differ in case or accents are one company, shown by its
     binary-smallest spelling. Rows are summed per spelling and day before the
     spellings are brought together, so a company's window holds its days, not its rows.
+    Its days are dealt out once, and rows without a date, which only help to find the
+    label, come last.
     """
     daily = cleaned.groupBy("company", "date").agg(F.sum("total_laid_off").alias("total_laid_off"))
-    label = F.min("company").over(Window.partitionBy(collated("company", layoffs.COLLATION)))
-    rounds = daily.withColumn("company", label).filter(F.col("date").isNotNull()).groupBy("company", "date").agg(
-        F.sum("total_laid_off").alias("total_laid_off"))
-    by_date = Window.partitionBy("company").orderBy("date")
+    daily, (key,) = add_keys(daily, ["company"], other_spellings(cleaned, ["company"], layoffs.COLLATION))
+    rounds = daily.withColumn("_key", key).repartition("_key").groupBy("_key", "date").agg(
+        F.min("company").alias("company"), F.sum("total_laid_off").alias("total_laid_off"))
+    company = Window.partitionBy("_key")
+    by_date = company.orderBy(F.col("date").asc_nulls_last())
     return rounds.select(
-        "company", "date", F.row_number().over(by_date).alias("round"),
+        F.min("company").over(company).alias("company"), "date", F.row_number().over(by_date).alias("round"),
         F.date_diff("date", F.lag("date").over(by_date)).alias("days_since_previous"), "total_laid_off",
-        F.sum("total_laid_off").over(by_date).alias("laid_off_so_far"))
+        F.sum("total_laid_off").over(by_date).alias("laid_off_so_far")).filter(F.col("date").isNotNull())
 
 
 def repeated_reports(cleaned: DataFrame) -> DataFrame:
